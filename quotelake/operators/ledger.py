@@ -105,3 +105,57 @@ def ledger_coverage(ticks: DataFrame, ledger: DataFrame) -> DataFrame:
             F.when(F.col("rank").isNotNull(), F.element_at(grains, F.col("rank") + 1)).alias("grain"),
         )
     )
+
+
+# Reference SQL (DuckDB).  Day folder names of curated UTC dates, null partition included.
+_UTC = "timezone('UTC', \"timestamp\")"
+DAY_CANDIDATES_SQL = f"""
+SELECT DISTINCT CASE WHEN "timestamp" IS NULL
+    THEN 'year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__/day=__HIVE_DEFAULT_PARTITION__/'
+    ELSE 'year=' || year({_UTC}) || '/month=' || month({_UTC}) || '/day=' || day({_UTC}) || '/' END
+  AS partition_path
+FROM curated_ticks
+"""
+
+UNLOADED_PARTITIONS_SQL = f"""
+SELECT partition_path FROM ({DAY_CANDIDATES_SQL}) c
+WHERE partition_path NOT IN (SELECT partition_path FROM load_ledger)
+"""
+
+LEDGER_LOOKUP_SQL = f"""
+SELECT c.partition_path, coalesce(l.times, 0) > 0 AS loaded, coalesce(l.times, 0)::BIGINT AS times
+FROM ({DAY_CANDIDATES_SQL}) c
+LEFT JOIN (SELECT partition_path, count(*) AS times FROM load_ledger GROUP BY 1) l USING (partition_path)
+"""
+
+LEDGER_DUPLICATES_SQL = """
+SELECT partition_path, count(*) AS times, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM load_ledger GROUP BY partition_path HAVING count(*) >= 2
+"""
+
+LEDGER_COVERAGE_SQL = f"""
+WITH d AS (SELECT DISTINCT year({_UTC}) AS y, month({_UTC}) AS m, day({_UTC}) AS dd
+           FROM curated_ticks WHERE "timestamp" IS NOT NULL),
+c AS (SELECT 'year=' || y || '/month=' || m || '/day=' || dd || '/' AS path,
+             'year=' || y || '/month=' || m || '/' AS month_prefix,
+             'year=' || y || '/' AS year_prefix FROM d),
+hits AS (
+  SELECT c.path,
+         min(CASE WHEN l.partition_path = c.year_prefix THEN 0
+                  WHEN l.partition_path = c.month_prefix THEN 1
+                  WHEN l.partition_path = c.path THEN 2
+                  WHEN starts_with(l.partition_path, c.path)
+                       AND regexp_matches(substr(l.partition_path, length(c.path) + 1), '^[^/]+\\.parquet$') THEN 3
+             END) AS rank
+  FROM c, load_ledger l GROUP BY c.path)
+SELECT c.path AS partition_path, h.rank IS NOT NULL AS covered,
+       CASE h.rank WHEN 0 THEN 'year' WHEN 1 THEN 'month' WHEN 2 THEN 'day' WHEN 3 THEN 'file' END AS grain
+FROM c LEFT JOIN hits h USING (path)
+"""
+
+RECORD_LOADED_PATHS_SQL = f"""
+SELECT partition_path FROM load_ledger
+UNION ALL
+SELECT partition_path FROM ({DAY_CANDIDATES_SQL}) c
+WHERE partition_path NOT LIKE 'year=\\_\\_HIVE%' ESCAPE '\\'
+"""

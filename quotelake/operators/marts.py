@@ -190,3 +190,103 @@ def schedule_gaps(ticks: DataFrame, slot_minutes: int = 5) -> DataFrame:
         .agg(F.count_distinct(utc_slot("timestamp", slot_minutes)).cast("int").alias("filled_slots"))
         .withColumn("missing_slots", (F.lit(slots) - F.col("filled_slots")).cast("int"))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the results.
+_UTC = "timezone('UTC', \"timestamp\")"
+_UTC_DATE = f"CAST({_UTC} AS DATE)"
+_FINITE_KEYED = 'symbol IS NOT NULL AND "timestamp" IS NOT NULL AND isfinite(price)'
+
+
+def ohlc_sql(table: str, bucket_expr: str, bucket_name: str) -> str:
+    return f"""
+SELECT symbol, {bucket_expr} AS {bucket_name},
+       first(price ORDER BY "timestamp" ASC, price DESC) AS open,
+       max(price) AS high, min(price) AS low,
+       first(price ORDER BY "timestamp" DESC, price DESC) AS close,
+       count(DISTINCT "timestamp") AS ticks
+FROM {table} WHERE {_FINITE_KEYED}
+GROUP BY ALL
+"""
+
+
+DAILY_OHLC_SQL = ohlc_sql("curated_ticks", _UTC_DATE, "tick_date")
+_HOUR = f"timezone('UTC', date_trunc('hour', {_UTC}))"
+HOURLY_PRICE_BARS_SQL = ohlc_sql("fact_prices", _HOUR, "hour_start")
+
+
+def latest_sql(table: str) -> str:
+    return f"""
+SELECT symbol, "timestamp", price FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, price DESC) AS rn
+  FROM {table} WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+LATEST_PRICE_PER_SYMBOL_SQL = latest_sql("fact_prices")
+
+TICK_RETURNS_SQL = f"""
+WITH t AS (SELECT symbol, "timestamp", max(price) AS price FROM curated_ticks
+           WHERE {_FINITE_KEYED} AND price > 0 GROUP BY ALL),
+w AS (SELECT *, lag("timestamp") OVER (PARTITION BY symbol ORDER BY "timestamp") AS prev_timestamp,
+                lag(price) OVER (PARTITION BY symbol ORDER BY "timestamp") AS prev_price FROM t)
+SELECT symbol, "timestamp", price, prev_timestamp, prev_price, ln(price / prev_price) AS log_return
+FROM w WHERE prev_timestamp IS NOT NULL
+"""
+
+ROLLING_VOLATILITY_24H_SQL = f"""
+WITH r AS ({TICK_RETURNS_SQL}),
+w AS (SELECT symbol, "timestamp",
+             count(log_return) OVER win AS returns,
+             stddev_samp(log_return) OVER win AS sd
+      FROM r
+      WINDOW win AS (PARTITION BY symbol ORDER BY epoch_us("timestamp")
+                     RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW))
+SELECT symbol, "timestamp", returns::BIGINT AS returns, CASE WHEN returns >= 2 THEN sd END AS volatility FROM w
+"""
+
+PRICE_SPIKES_SQL = f"""
+SELECT symbol, "timestamp", prev_price, price, price / prev_price - 1 AS change
+FROM ({TICK_RETURNS_SQL}) r
+WHERE price / prev_price > 1.2 OR price / prev_price < 1 / 1.2
+"""
+
+STALE_SYMBOLS_SQL = """
+WITH s AS (SELECT DISTINCT symbol FROM feed_endpoints WHERE enabled AND symbol IS NOT NULL),
+now AS (SELECT max("timestamp") AS now FROM curated_ticks),
+last AS (SELECT symbol, max("timestamp") AS last_tick FROM curated_ticks GROUP BY symbol)
+SELECT s.symbol, l.last_tick, (epoch_us(now.now) - epoch_us(l.last_tick)) / 3600000000.0 AS hours_behind
+FROM s CROSS JOIN now LEFT JOIN last l USING (symbol)
+WHERE l.last_tick IS NULL OR epoch_us(now.now) - epoch_us(l.last_tick) > 24 * 3600000000
+"""
+
+ASOF_RESPONSE_PRICES_SQL = """
+WITH t AS (SELECT symbol, "timestamp", max(price) AS price FROM curated_ticks
+           WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL),
+r AS (SELECT q.response_id, e.symbol, q.fetched_at FROM quote_responses q
+      JOIN feed_endpoints e USING (endpoint_id) WHERE e.symbol IS NOT NULL)
+SELECT r.response_id, r.symbol, t."timestamp" AS tick_timestamp, t.price AS tick_price
+FROM r ASOF LEFT JOIN t ON r.symbol = t.symbol AND r.fetched_at >= t."timestamp"
+"""
+
+SYMBOL_COVERAGE_BY_DAY_SQL = f"""
+SELECT {_UTC_DATE} AS tick_date, count(DISTINCT symbol) AS symbols, count(*) AS ticks
+FROM curated_ticks WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+TICK_COUNTS_BY_SYMBOL_DAY_SQL = f"""
+SELECT symbol, {_UTC_DATE} AS tick_date, count(*) AS ticks, count(DISTINCT "timestamp") AS distinct_ticks
+FROM curated_ticks GROUP BY ALL
+"""
+
+SCHEDULE_GAPS_SQL = f"""
+SELECT symbol, {_UTC_DATE} AS tick_date,
+       count(DISTINCT epoch_us("timestamp") // 300000000)::INTEGER AS filled_slots,
+       (288 - count(DISTINCT epoch_us("timestamp") // 300000000))::INTEGER AS missing_slots
+FROM curated_ticks WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+# The live views of the streaming jobs converge to these batch results.
+STREAM_HOURLY_BARS_SQL = ohlc_sql("curated_ticks", _HOUR, "hour_start")
+STREAM_LATEST_PRICES_SQL = latest_sql("curated_ticks")

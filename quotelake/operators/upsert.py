@@ -100,3 +100,66 @@ def upsert_dedupe(fact: DataFrame, staged: DataFrame) -> DataFrame:
 def symbol_too_long(limit: int = SYMBOL_MAX_CHARS) -> Column:
     """Symbols longer than the warehouse column allows (characters, not bytes)."""
     return F.coalesce(F.char_length("symbol") > limit, F.lit(False))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the results.
+_SIX = '"symbol", price, "timestamp", "year", "month", "day"'
+
+DELETE_MATCHED_FACTS_SQL = f"""
+SELECT {_SIX} FROM fact_prices f
+WHERE NOT EXISTS (SELECT 1 FROM staged_prices s
+                  WHERE s.symbol = f.symbol AND s."timestamp" = f."timestamp")
+"""
+
+APPEND_STAGED_FACTS_SQL = f"""
+SELECT {_SIX} FROM fact_prices
+UNION ALL
+SELECT symbol, price, "timestamp", NULL::INTEGER, NULL::INTEGER, NULL::INTEGER FROM staged_prices
+"""
+
+UPSERT_REPLACE_FACTS_SQL = f"""
+{DELETE_MATCHED_FACTS_SQL}
+UNION ALL
+SELECT symbol, price, "timestamp", NULL::INTEGER, NULL::INTEGER, NULL::INTEGER FROM staged_prices
+"""
+
+MERGE_INSERT_ONLY_FACTS_SQL = f"""
+SELECT {_SIX} FROM fact_prices
+UNION ALL
+SELECT {_SIX} FROM staged_prices s
+WHERE NOT EXISTS (SELECT 1 FROM fact_prices f
+                  WHERE s.symbol = f.symbol AND s."timestamp" = f."timestamp")
+"""
+
+
+def dedupe_sql(table: str) -> str:
+    """One row per non-null key with the highest price (NaN highest), dated rows first."""
+    return f"""
+SELECT {_SIX} FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY symbol, "timestamp"
+      ORDER BY price DESC,
+               ("year" IS NOT NULL AND "month" IS NOT NULL AND "day" IS NOT NULL) DESC) AS rn
+  FROM {table} WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT {_SIX} FROM {table} WHERE symbol IS NULL OR "timestamp" IS NULL
+"""
+
+
+DEDUPE_STAGED_TICKS_SQL = dedupe_sql("staged_prices")
+DEDUPE_FACT_TABLE_SQL = dedupe_sql("fact_prices")
+
+
+def replace_with_sql(reduced_cte: str) -> str:
+    """Fact rows not matched by a `reduced` key, plus every `reduced` row."""
+    return f"""
+WITH reduced AS ({reduced_cte})
+SELECT {_SIX} FROM fact_prices f
+WHERE NOT EXISTS (SELECT 1 FROM reduced r WHERE r.symbol = f.symbol AND r."timestamp" = f."timestamp")
+UNION ALL
+SELECT {_SIX} FROM reduced
+"""
+
+
+UPSERT_DEDUPE_FACTS_SQL = replace_with_sql(DEDUPE_STAGED_TICKS_SQL)

@@ -136,3 +136,23 @@ def compact_curated(spark: SparkSession, source_root: str, target_root: str) ->
 def null_partition_path(levels: int = 3) -> str:
     names = PARTITION_COLUMNS[:levels]
     return "".join(f"{n}={NULL_PARTITION}/" for n in names)
+
+
+# Reference SQL (DuckDB): what the curated zone built from `curated_ticks` holds.
+_SIX = '"symbol", price, "timestamp", "year", "month", "day"'
+_NULL = "'__HIVE_DEFAULT_PARTITION__'"
+
+
+def _folder(col: str) -> str:
+    return f"'{col}=' || coalesce(CAST(\"{col}\" AS VARCHAR), {_NULL}) || '/'"
+
+
+CURATED_ZONE_SQL = f"SELECT {_SIX} FROM curated_ticks"
+WRITTEN_TWICE_SQL = f"{CURATED_ZONE_SQL} UNION ALL {CURATED_ZONE_SQL}"
+MONTH_FOLDERS_SQL = f"SELECT DISTINCT {_folder('year')} || {_folder('month')} AS partition_path FROM curated_ticks"
+LATEST_YEAR_FOLDER_SQL = f"SELECT max({_folder('year')}) AS partition_path FROM curated_ticks"
+LATEST_MONTH_FOLDER_SQL = """
+SELECT 'year=' || "year" || '/month=' || "month" || '/' AS partition_path FROM curated_ticks
+WHERE "year" IS NOT NULL AND "month" IS NOT NULL
+ORDER BY "year" DESC, "month" DESC LIMIT 1
+"""

@@ -175,3 +175,14 @@ class Warehouse:
             rows.select(*TICK_COLUMNS, F.lit(reason).alias("reason")).write.mode("append").parquet(
                 self.rejects
             )
+
+
+# Reference SQL (DuckDB) for table writes built from the given tables.
+_SIX = '"symbol", price, "timestamp", "year", "month", "day"'
+FACT_TABLE_SQL = f"SELECT {_SIX} FROM fact_prices"
+STAGE_MARCH_2024_SQL = f"""
+SELECT {_SIX} FROM staged_prices
+UNION ALL
+SELECT {_SIX} FROM curated_ticks WHERE "year" = 2024 AND "month" = 3
+"""
+CLEAR_STAGING_SQL = "SELECT count(*) AS rows_before, 0::BIGINT AS rows_after FROM staged_prices"
