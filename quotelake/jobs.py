@@ -19,6 +19,7 @@ from quotelake.operators import anomaly, cleaning, ingest, ledger, marts, qualit
 from quotelake.plans import curate as curate_plan
 from quotelake.plans import ingest as ingest_plan
 from quotelake.plans import load as load_plan
+from quotelake.functions.time import utc_date
 from quotelake.schemas import TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, read_table, session_conf
 from quotelake.sources import curated_zone, http, raw_zone
@@ -253,11 +254,11 @@ def latest_partition_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_curated_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated zone appended in four batches, compacted to one file per partition."""
+    """Curated zone appended in three batches, compacted to one file per partition."""
     source = new_work_dir(spark, "curated-batches")
     ticks = _ticks(spark, folder, "curated_ticks")
-    batch = F.pmod(F.xxhash64(*TICK_COLUMNS), F.lit(4))
-    for b in range(4):
+    batch = F.pmod(F.xxhash64(*TICK_COLUMNS), F.lit(3))
+    for b in range(3):
         curated_zone.append_curated(ticks.where(batch == b), source)
     target = curated_zone.compact_curated(spark, source, new_work_dir(spark, "curated-compact"))
     return curated_zone.read_curated(spark, target)
@@ -497,14 +498,15 @@ def tick_anomaly_scores(spark, folder):
 
 
 # -- streams over curated ticks -----------------------------------------------------
-def _tick_source(spark: SparkSession, folder: str, batches: int = 5) -> str:
-    """Curated ticks written as `batches` files, later read one file per trigger."""
+def _tick_source(spark: SparkSession, folder: str) -> str:
+    """Curated ticks written as arriving files, one per quarter of the year plus
+    one for ticks without a time, later read one file per trigger."""
     source = new_work_dir(spark, "tick-stream-source")
     ticks = _ticks(spark, folder, "curated_ticks")
-    part = F.pmod(F.xxhash64(*TICK_COLUMNS), F.lit(batches))
-    for b in range(batches):
+    quarter = F.coalesce(F.quarter(utc_date("timestamp")), F.lit(0))
+    for q in (1, 2, 3, 4, 0):
         with session_conf(spark, PARQUET_WRITE_CONF):
-            ticks.where(part == b).coalesce(1).write.mode("append").parquet(source)
+            ticks.where(quarter == q).coalesce(1).write.mode("append").parquet(source)
     return source
 
 
@@ -514,7 +516,7 @@ def stream_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     stream_upserts.run_hourly_bars(
         spark, stream_upserts.tick_stream(spark, source, max_files_per_trigger=1), f"{base}/bars", f"{base}/checkpoint"
     )
-    return spark.read.parquet(f"{base}/bars").drop("bar_date")
+    return spark.read.parquet(f"{base}/bars").drop("bar_month")
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:

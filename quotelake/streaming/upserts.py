@@ -71,9 +71,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Bars are partitioned by UTC month: a micro-batch rewrites the months it touches.
 BARS_SCHEMA = (
     "symbol string, hour_start timestamp, open double, high double, low double, close double, "
-    "ticks bigint, bar_date date"
+    "ticks bigint, bar_month date"
 )
 
 
@@ -100,18 +101,18 @@ def hourly_bar_updates(ticks: DataFrame) -> DataFrame:
             "low",
             F.col("last.p").alias("close"),
             F.size("instants").cast("long").alias("ticks"),
-            utc_date("hour_start").alias("bar_date"),
+            F.trunc(utc_date("hour_start"), "month").alias("bar_month"),
         )
     )
 
 
 def run_hourly_bars(spark: SparkSession, ticks: DataFrame, table: str, checkpoint: str) -> None:
-    """Maintain the bars table at `table` (partitioned by bar date)."""
+    """Maintain the bars table at `table` (partitioned by UTC month of the bar)."""
     if not _exists(spark, table, BARS_SCHEMA):
-        create_table(spark, table, BARS_SCHEMA, "bar_date")
+        create_table(spark, table, BARS_SCHEMA, "bar_month")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch.sparkSession, table, batch, ["symbol", "hour_start"], "bar_date")
+        replace_keys(batch.sparkSession, table, batch, ["symbol", "hour_start"], "bar_month")
 
     _run(hourly_bar_updates(ticks), handler, checkpoint)
 
