@@ -39,11 +39,15 @@ def partition_dir(root: str, values: PartitionValue, cols=PARTITION_COLUMNS) ->
 
 
 def sorted_for_write(df: DataFrame, sort_col: str = "timestamp") -> DataFrame:
-    """Range-partition by date and time so big dates spread over several tasks, and
-    sort each task by date then time: every written file is ordered by `sort_col`
-    (nulls first)."""
+    """Group rows of a date into few tasks and sort each task by date then time, so
+    every written file is ordered by `sort_col` (nulls first).
+
+    The rebalance is hash partitioning by date that adaptive execution may split
+    when one date (such as the null partition of three-column loads) is far larger
+    than the rest, so no single task has to write a hot date alone.
+    """
     order = [*PARTITION_COLUMNS, sort_col]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*order)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", dynamic: bool = False) -> None:
@@ -74,8 +78,9 @@ def rewrite_partitions(
 ) -> None:
     """Replace the rows of the touched partitions by ``keep(old rows) ∪ additions``.
 
-    The new content is first written to a scratch copy (cutting lineage to the old
-    files), then moved in by dynamic partition overwrite.  A touched partition
+    The new content is first written to a scratch copy of plain files (cutting
+    lineage to the old files, so the move can be replayed from it), then moved in
+    by dynamic partition overwrite.  A touched partition
     left with no rows is overwritten by an empty file.  `additions` must only hold
     rows of touched partitions.
     """
@@ -88,8 +93,8 @@ def rewrite_partitions(
         new = new.unionByName(additions.select(*TICK_COLUMNS))
     copy = new_work_dir(spark, "rewrite")
     with session_conf(spark, PARQUET_WRITE_CONF):
-        new.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(copy)
-    staged = read_ticks_table(spark, copy)
+        new.write.mode("overwrite").parquet(copy)
+    staged = spark.read.schema(CURATED).parquet(copy)
     present = {_key_text(p) for p in distinct_partitions(staged)}
     write_table(staged, path, mode="overwrite", dynamic=True)
     empty = spark.createDataFrame([], CURATED).select("symbol", "price", "timestamp")
