@@ -67,7 +67,7 @@ def merge_insert_only(fact: DataFrame, staged: DataFrame) -> DataFrame:
 
 def best_per_key(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per non-null key: the highest price (NaN highest), preferring a row
-    with all date parts set when prices tie.
+    with all date parts set when prices tie, then the greatest date parts.
 
     A hash aggregate of a struct maximum: partial aggregation runs before the
     shuffle, so a hot key costs one row per task, not one task for the whole key.
@@ -133,13 +133,15 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_prices f
 
 
 def dedupe_sql(table: str) -> str:
-    """One row per non-null key with the highest price (NaN highest), dated rows first."""
+    """One row per non-null key with the highest price (NaN highest), dated rows first,
+    then the greatest date parts (a null part lowest)."""
     return f"""
 SELECT {_SIX} FROM (
   SELECT *, row_number() OVER (
       PARTITION BY symbol, "timestamp"
       ORDER BY price DESC,
-               ("year" IS NOT NULL AND "month" IS NOT NULL AND "day" IS NOT NULL) DESC) AS rn
+               ("year" IS NOT NULL AND "month" IS NOT NULL AND "day" IS NOT NULL) DESC,
+               "year" DESC NULLS LAST, "month" DESC NULLS LAST, "day" DESC NULLS LAST) AS rn
   FROM {table} WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL)
 WHERE rn = 1
 UNION ALL
