@@ -33,28 +33,23 @@ def ohlc(ticks: DataFrame, bucket_col: str, bucket) -> DataFrame:
 
     Open is the price at the earliest timestamp, close at the latest, the highest
     price where several rows share that instant; `ticks` counts distinct instants.
-    All aggregates combine partially before the shuffle.
+    Two hash aggregations with fixed-width buffers: first per instant (which also
+    makes instants distinct), then per bucket with `min_by` / `max_by`.  Both
+    combine partially before their shuffle, so a hot symbol is pre-reduced in
+    every task.
     """
-    return (
+    per_instant = (
         keyed_finite(ticks)
         .withColumn(bucket_col, bucket)
-        .groupBy("symbol", bucket_col)
-        .agg(
-            F.min(F.struct(F.col("timestamp").alias("t"), (-F.col("price")).alias("neg"))).alias("first"),
-            F.max(F.struct(F.col("timestamp").alias("t"), F.col("price").alias("p"))).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.count_distinct("timestamp").alias("ticks"),
-        )
-        .select(
-            "symbol",
-            bucket_col,
-            (-F.col("first.neg")).alias("open"),
-            "high",
-            "low",
-            F.col("last.p").alias("close"),
-            "ticks",
-        )
+        .groupBy("symbol", bucket_col, "timestamp")
+        .agg(F.max("price").alias("top"), F.min("price").alias("bottom"))
+    )
+    return per_instant.groupBy("symbol", bucket_col).agg(
+        F.min_by("top", "timestamp").alias("open"),
+        F.max("top").alias("high"),
+        F.min("bottom").alias("low"),
+        F.max_by("top", "timestamp").alias("close"),
+        F.count(F.lit(1)).alias("ticks"),
     )
 
 
