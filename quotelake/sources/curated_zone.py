@@ -104,6 +104,8 @@ def register_table(spark: SparkSession, name: str, root: str) -> DataFrame:
 
     Dropping the table later leaves the files in place.
     """
+    if "'" in root or "\\" in root or not name.replace("_", "").isalnum():
+        raise ValueError("table names must be identifiers and locations must not hold quotes")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"""CREATE TABLE {name} (symbol STRING, price DOUBLE, `timestamp` TIMESTAMP,

@@ -32,13 +32,15 @@ def land_raw_lines(lines: DataFrame, root: str, files_per_task_hint: str = "file
     Each captured file's lines are written in `line_no` order into the day folder
     named in its path.  Spark chooses the file names (the original names carry ':'
     which Hadoop's local file system cannot read), so several captured files of
-    one day may share a written file; the records are unchanged.
+    one day may share a written file; the records are unchanged.  Range
+    partitioning on (file_path, line_no) keeps a file's lines together and in
+    order while splitting an oversized file over several tasks.
     """
     (
         lines.select(
             files_per_task_hint, "line_no", "line", *folder_date_parts(files_per_task_hint)
         )
-        .repartition(files_per_task_hint)
+        .repartitionByRange(files_per_task_hint, "line_no")
         .sortWithinPartitions(*PARTITION_COLUMNS, files_per_task_hint, "line_no")
         .select("line", *PARTITION_COLUMNS)
         .write.mode("append")
