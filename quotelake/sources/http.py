@@ -33,7 +33,9 @@ def fetch_one(url: str, timeout_s: float):
     try:
         with urllib.request.urlopen(url, timeout=timeout_s) as response:
             payload = response.read().decode("utf-8", errors="replace")
-            return response.status, response.headers.get_content_type(), payload, None
+            # Non-HTTP schemes (file:// captures) carry no status; a read counts as OK.
+            status = response.status if response.status is not None else 200
+            return status, response.headers.get_content_type(), payload, None
     except urllib.error.HTTPError as exc:
         payload = exc.read().decode("utf-8", errors="replace") if exc.fp else None
         return exc.code, exc.headers.get_content_type() if exc.headers else None, payload, None

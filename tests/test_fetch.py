@@ -21,6 +21,25 @@ def test_fetch_reads_bodies_and_reports_failures(spark, scratch):
     )
     rows = {r.endpoint_id: r for r in fetch_quotes(spark, endpoints, slices=2).collect()}
     assert set(rows) == {1, 2}
-    assert rows[1].body == body and rows[1].error is None
+    assert rows[1].body == body and rows[1].error is None and rows[1].status == 200
     assert rows[2].status is None and rows[2].body is None and rows[2].error
     assert rows[1].fetched_at is not None
+
+
+def test_fetch_and_ingest_lands_the_capture(spark, scratch):
+    from quotelake.plans.ingest import fetch_and_ingest, read_outcomes
+    from quotelake.sources.raw_zone import read_raw_zone
+
+    # Made-up API payload served from a local file.
+    path = f"{scratch}/q.json"
+    with open(path, "w") as f:
+        f.write('{"symbol":"ETH-USD","price":"3000.25"}')
+    endpoints = spark.createDataFrame(
+        [(1, f"file://{path}", "ETH-USD", True, 30), (2, "http://unresolvable.invalid/x", None, True, 2)],
+        "endpoint_id bigint, url string, symbol string, enabled boolean, timeout_s int",
+    )
+    report = fetch_and_ingest(spark, endpoints, f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/capture")
+    outcomes = sorted(r.outcome for r in read_outcomes(spark, report).collect())
+    assert outcomes == ["landed", "no_response"]
+    landed = read_raw_zone(spark, f"{scratch}/raw").collect()
+    assert [(r.symbol, r.price) for r in landed] == [("ETH-USD", 3000.25)]
