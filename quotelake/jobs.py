@@ -427,6 +427,10 @@ def daily_ohlc(spark, folder):
     return marts.daily_ohlc(_ticks(spark, folder, "curated_ticks"))
 
 
+def daily_close_returns(spark, folder):
+    return marts.daily_close_returns(_ticks(spark, folder, "curated_ticks"))
+
+
 def hourly_price_bars(spark, folder):
     return marts.hourly_bars(_ticks(spark, folder, "fact_prices"))
 

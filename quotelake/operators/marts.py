@@ -61,6 +61,27 @@ def hourly_bars(ticks: DataFrame) -> DataFrame:
     return ohlc(ticks, "hour_start", utc_hour_start("timestamp"))
 
 
+def daily_close_returns(ticks: DataFrame) -> DataFrame:
+    """Close-to-close log return per symbol between consecutive trading days.
+
+    Built on the daily bars, so the window over a symbol holds one row per day
+    (bounded by the calendar, not by tick volume); the first day gives no row.
+    Closes that are not above zero give a null return.
+    """
+    bars = daily_ohlc(ticks).select("symbol", "tick_date", "close")
+    w = Window.partitionBy("symbol").orderBy("tick_date")
+    prev = bars.withColumns({"prev_date": F.lag("tick_date").over(w), "prev_close": F.lag("close").over(w)})
+    positive = (F.col("close") > 0) & (F.col("prev_close") > 0)
+    return prev.where(F.col("prev_date").isNotNull()).select(
+        "symbol",
+        "tick_date",
+        "close",
+        "prev_date",
+        "prev_close",
+        F.when(positive, F.ln(F.col("close") / F.col("prev_close"))).alias("log_return"),
+    )
+
+
 def latest_per_symbol(ticks: DataFrame) -> DataFrame:
     """Most recent tick per symbol; the highest price at that instant (NaN highest)."""
     return (
@@ -282,6 +303,16 @@ SELECT symbol, {_UTC_DATE} AS tick_date,
 FROM curated_ticks WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
 """
 
+DAILY_CLOSE_RETURNS_SQL = f"""
+WITH bars AS ({DAILY_OHLC_SQL}),
+w AS (SELECT symbol, tick_date, close,
+             lag(tick_date) OVER (PARTITION BY symbol ORDER BY tick_date) AS prev_date,
+             lag(close) OVER (PARTITION BY symbol ORDER BY tick_date) AS prev_close FROM bars)
+SELECT symbol, tick_date, close, prev_date, prev_close,
+       CASE WHEN close > 0 AND prev_close > 0 THEN ln(close / prev_close) END AS log_return
+FROM w WHERE prev_date IS NOT NULL
+"""
+
 # The live views of the streaming jobs converge to these batch results.
 STREAM_HOURLY_BARS_SQL = ohlc_sql("curated_ticks", _HOUR, "hour_start")
 STREAM_LATEST_PRICES_SQL = latest_sql("curated_ticks")
