@@ -18,6 +18,7 @@ from quotelake.operators.marts import keyed_finite
 from quotelake.operators.upsert import delete_matched, has_key, symbol_too_long
 from quotelake.schemas import CURATED, KEY_COLUMNS, TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, session_conf
+from quotelake.plans.load import partitions_holding
 from quotelake.sources.warehouse import Warehouse, distinct_partitions, rewrite_partitions
 
 
@@ -192,8 +193,7 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         if rows.isEmpty():
             return
         keys = rows.where("_keyed").select(*KEY_COLUMNS).distinct()
-        fact = wh.read_fact(session)
-        holders = distinct_partitions(fact.join(keys, KEY_COLUMNS, "left_semi"))
+        holders = partitions_holding(session, wh, keys)
         inserted = rows.select(*TICK_COLUMNS)
         touched = sorted(set(holders) | set(distinct_partitions(inserted)), key=str)
         rewrite_partitions(session, wh.fact, touched, keep=lambda old: delete_matched(old, keys), additions=inserted)
