@@ -184,8 +184,12 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         )
         rejects.awaitTermination()
 
+    applied = f"{wh.root}/stream_batches"
+
     def handler(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if _already_applied(session, applied, checkpoint, batch_id):
+            return
         with session_conf(session, PARQUET_WRITE_CONF):
             copy = new_work_dir(session, f"fact-batch-{batch_id}")
             batch.write.parquet(copy)
@@ -197,10 +201,26 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         inserted = rows.select(*TICK_COLUMNS)
         touched = sorted(set(holders) | set(distinct_partitions(inserted)), key=str)
         rewrite_partitions(session, wh.fact, touched, keep=lambda old: delete_matched(old, keys), additions=inserted)
+        session.createDataFrame([(checkpoint, batch_id)], _APPLIED_SCHEMA).write.mode("append").parquet(applied)
 
     _run(fact_updates(ticks.where(~symbol_too_long())), handler, f"{checkpoint}/upserts")
 
 
+_APPLIED_SCHEMA = "checkpoint string, batch_id bigint"
+
+
+def _already_applied(spark: SparkSession, path: str, checkpoint: str, batch_id: int) -> bool:
+    """Whether a micro-batch of this stream was already applied to the fact table.
+
+    A batch replayed after its handler finished but before Spark committed its
+    offsets is skipped, so rows with a null key are not appended twice.
+    """
+    if not _exists(spark, path, _APPLIED_SCHEMA):
+        return False
+    done = spark.read.schema(_APPLIED_SCHEMA).parquet(path)
+    return not done.where((F.col("checkpoint") == checkpoint) & (F.col("batch_id") == batch_id)).isEmpty()
+
+
 def _exists(spark: SparkSession, path: str, schema: str) -> bool:
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()

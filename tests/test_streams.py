@@ -34,3 +34,22 @@ def test_curation_stream_restart_reads_only_new_files(spark, small, scratch):
                                                  "year int, month int, day int").parquet(out)).elements())
     assert got == brute.bag(brute.curated_from_raw(records))
     assert spark.read.parquet(out).where(F.col("price").isNull()).isEmpty()
+
+
+def test_fact_upsert_skips_a_replayed_batch(spark, small, scratch):
+    from quotelake.schemas import CURATED
+    from quotelake.sources.warehouse import Warehouse
+    from quotelake.streaming import upserts
+
+    # Made-up ticks: one keyed row and one row without a timestamp.
+    import datetime as dt
+
+    t = dt.datetime(2024, 2, 2, tzinfo=dt.timezone.utc)
+    source = f"{scratch}/source"
+    spark.createDataFrame([("A", 1.0, t, 2024, 2, 2), ("N", 2.0, None, None, None, None)], CURATED).write.parquet(source)
+    wh = Warehouse(f"{scratch}/wh").create(spark)
+    upserts.run_fact_upsert(spark, upserts.tick_stream(spark, source), wh, f"{scratch}/cp")
+    assert wh.read_fact(spark).count() == 2
+    # Replaying batch 0 against the same checkpoint must not add the null-key row again.
+    assert upserts._already_applied(spark, f"{wh.root}/stream_batches", f"{scratch}/cp", 0)
+    assert not upserts._already_applied(spark, f"{wh.root}/stream_batches", f"{scratch}/other", 0)
