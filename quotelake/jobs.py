@@ -310,7 +310,7 @@ def repair_fact_date_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_fact_sorted(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "fact-sorted")
-    write_table(_ticks(spark, folder, "fact_prices"), path, mode="overwrite")
+    write_table(_ticks(spark, folder, "fact_prices"), path, mode="errorifexists")
     return read_ticks_table(spark, path)
 
 

@@ -102,11 +102,11 @@ def partition_folders(spark: SparkSession, root: str, grain: str = "month") -> D
 def register_table(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Register the zone as an external table with partition columns and recover them.
 
-    Dropping the table later leaves the files in place.
+    Dropping the table later leaves the files in place.  Fails if a table of that
+    name exists already.
     """
     if "'" in root or "\\" in root or not name.replace("_", "").isalnum():
         raise ValueError("table names must be identifiers and locations must not hold quotes")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"""CREATE TABLE {name} (symbol STRING, price DOUBLE, `timestamp` TIMESTAMP,
                                  year INT, month INT, day INT)
@@ -128,7 +128,7 @@ def compact_curated(spark: SparkSession, source_root: str, target_root: str) ->
         (
             rows.repartition(*PARTITION_COLUMNS)
             .sortWithinPartitions(*PARTITION_COLUMNS, "timestamp")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(target_root)
         )

@@ -93,7 +93,7 @@ def rewrite_partitions(
         new = new.unionByName(additions.select(*TICK_COLUMNS))
     copy = new_work_dir(spark, "rewrite")
     with session_conf(spark, PARQUET_WRITE_CONF):
-        new.write.mode("overwrite").parquet(copy)
+        new.write.mode("errorifexists").parquet(copy)
     staged = spark.read.schema(CURATED).parquet(copy)
     present = {_key_text(p) for p in distinct_partitions(staged)}
     write_table(staged, path, mode="overwrite", dynamic=True)
@@ -134,15 +134,17 @@ class Warehouse:
         staging: DataFrame | None = None,
         ledger: DataFrame | None = None,
     ) -> "Warehouse":
-        """Create the three tables (empty unless rows are given)."""
+        """Create the three tables (empty unless rows are given).  Fails if any of
+        them already exists, so creating never replaces existing data."""
         empty = spark.createDataFrame([], CURATED)
-        write_table(fact if fact is not None else empty, self.fact, mode="overwrite")
-        self.truncate_staging(spark)
+        write_table(fact if fact is not None else empty, self.fact, mode="errorifexists")
+        with session_conf(spark, PARQUET_WRITE_CONF):
+            empty.write.mode("errorifexists").parquet(self.staging)
         if staging is not None:
             self.append_staging(staging)
         ledger_rows = ledger if ledger is not None else spark.createDataFrame([], LEDGER)
         with session_conf(spark, PARQUET_WRITE_CONF):
-            ledger_rows.select("partition_path", "loaded_at").write.mode("overwrite").parquet(self.ledger)
+            ledger_rows.select("partition_path", "loaded_at").write.mode("errorifexists").parquet(self.ledger)
         return self
 
     # -- reads ----------------------------------------------------------------------

@@ -46,7 +46,7 @@ def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     merged = current.join(updates.select(*keys), keys, "left_anti").select(*columns).unionByName(updates)
     copy = new_work_dir(spark, "upsert")
     with session_conf(spark, PARQUET_WRITE_CONF):
-        writer = merged.write.mode("overwrite")
+        writer = merged.write.mode("errorifexists")
         (writer.partitionBy(partition) if partition else writer).parquet(copy)
         staged = spark.read.schema(updates.schema).parquet(copy)
         out = staged.write.mode("overwrite")
@@ -56,8 +56,9 @@ def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 
 
 def create_table(spark: SparkSession, path: str, schema: str, partition: str | None) -> None:
+    """Create an empty result table; fails if something exists at `path`."""
     with session_conf(spark, PARQUET_WRITE_CONF):
-        writer = spark.createDataFrame([], schema).write.mode("overwrite")
+        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
         (writer.partitionBy(partition) if partition else writer).parquet(path)
 
 
