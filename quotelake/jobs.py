@@ -237,7 +237,7 @@ def list_curated_partitions(spark, folder):
 
 
 def latest_partition(spark: SparkSession, folder: str) -> DataFrame:
-    """Greatest first-level folder in plain text order (the original loader's pick)."""
+    """Greatest first-level folder in plain text order (the legacy load rules' pick)."""
     years = curated_zone.partition_folders(spark, _curated_root(spark, folder), "year")
     return years.agg(F.max("partition_path").alias("partition_path"))
 

@@ -48,7 +48,7 @@ def append_staged(fact: DataFrame, staged: DataFrame) -> DataFrame:
 def upsert_replace(fact: DataFrame, staged: DataFrame, columns: int = 3) -> DataFrame:
     """Delete matched fact rows, then insert every staged row (all repeats).
 
-    `columns=3` names only symbol, price and timestamp, as the original loader
+    `columns=3` names only symbol, price and timestamp, as the legacy loader
     did; `columns=6` keeps the staged date parts.
     """
     inserted = three_column_rows(staged) if columns == 3 else staged.select(*TICK_COLUMNS)

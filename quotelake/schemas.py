@@ -53,7 +53,7 @@ LEDGER = StructType(
     ]
 )
 
-# Warehouse column limit on symbols (VARCHAR(20) in the original DDL).
+# Warehouse column limit on symbols (a VARCHAR(20) column in the warehouse).
 SYMBOL_MAX_CHARS = 20
 
 # Folder value Hive-style partitioning uses for a null partition value.

@@ -55,7 +55,7 @@ def curated_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file: its root-relative path, day folder, rows and size.
 
     The listing runs on executors from the `_metadata` column, so no file list
-    passes through the driver beyond Spark's own planning.
+    passes through the Spark driver beyond its own planning.
     """
     return (
         read_curated(spark, root)

@@ -79,7 +79,7 @@ def test_long_symbols_are_set_aside(spark, scratch):
     assert [r.symbol for r in spark.read.parquet(wh.rejects).collect()] == ["X" * 21]
 
 
-def test_compat_load_original_rules(spark, scratch):
+def test_compat_load_legacy_rules(spark, scratch):
     root = f"{scratch}/curated"
     with pytest.raises(ValueError, match="No partitions found"):
         os.makedirs(root)
