@@ -13,4 +13,3 @@ Every job is a Spark DataFrame / Structured Streaming plan; paths, keys and the
 clock are arguments.
 """
 
-__all__ = ["schemas"]
