@@ -68,3 +68,34 @@ def test_utc_helpers_ignore_session_zone(spark, zone):
     assert rows[1].hour == micros(2024, 3, 10, 7, 0, 0)
     assert rows[2].y is None and rows[2].iso is None
     assert rows[2].path == "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__/day=__HIVE_DEFAULT_PARTITION__/"
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+import brute
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 12, 31)),
+            st.sampled_from(["", "Z", "+00:00", "+05:30", "-05:00", "+14:00"]),
+            st.integers(0, 6),
+            st.sampled_from(["T", " ", "t"]),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_parse_matches_python_rule(spark, cases):
+    texts = []
+    for moment, offset, digits, sep in cases:
+        text = moment.strftime(f"%Y-%m-%d{sep}%H:%M:%S")
+        if digits:
+            text += "." + f"{moment.microsecond:06d}"[:digits]
+        texts.append(text + offset)
+    got = parse(spark, texts)
+    for text in texts:
+        assert got[text] == brute.micros(brute.parse_iso(text)), text
