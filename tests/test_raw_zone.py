@@ -102,3 +102,23 @@ def test_ingest_outcomes_and_landing(spark, small):
     streamed = jobs.ingest_quotes_stream(spark, small)
     assert spark_bag(streamed) == brute.bag(expected)
     assert streamed.groupBy("response_id").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_landing_appends_and_keeps_existing_files(spark, scratch):
+    import glob
+
+    # Made-up tick records with a null symbol and non-finite prices.
+    rows = [("A", 1.5, "2024-01-01T00:00:00.000000+00:00", 2024, 1, 1),
+            (None, float("nan"), "2024-01-01T00:05:00.000000+00:00", 2024, 1, 1),
+            ("B", float("-inf"), "2024-01-02T00:00:00.000000+00:00", 2024, 1, 2)]
+    df = spark.createDataFrame(rows, "symbol string, price double, timestamp string, year int, month int, day int")
+    root = f"{scratch}/raw"
+    raw_zone.land_raw_records(df, root)
+    first = sorted(glob.glob(f"{root}/**/*.json", recursive=True))
+    raw_zone.land_raw_records(df, root)
+    second = sorted(glob.glob(f"{root}/**/*.json", recursive=True))
+    assert set(first) < set(second)
+    back = spark_bag(raw_zone.read_raw_zone(spark, root))
+    assert back == brute.bag(rows + rows)
+    written = "".join(open(path).read() for path in first)
+    assert '"symbol":null' in written
