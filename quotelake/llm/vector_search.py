@@ -145,7 +145,7 @@ def nearest_neighbours(
 
     def dealt(frame: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         number = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks))
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).cast("long")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
         return frame.select("vec_id", "embedding", number.alias(own)).withColumn(other, every)
 
     keys = ["query_block", "row_block"]
