@@ -150,13 +150,34 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(), np.bitwise_xor.reduce(shingles)])).sum().astype(np.int64))
 
 
+def _cell_counts(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall in each of about half as many cells, one byte each."""
+    cells = 1 << max(4, (len(shingles) // 2).bit_length())
+    counts = np.bincount((mix(shingles) % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def _most_shared(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The most shingles that two sets can share, from their cell counts.  The finer
+    counts are added up to as many cells as the others have."""
+    found = []
+    for pair in zip(left, right, strict=True):
+        if not (pair[0].is_valid and pair[1].is_valid):
+            found.append(None)
+            continue
+        a, b = sorted((np.frombuffer(x.as_buffer(), np.uint8).astype(np.int64) for x in pair), key=len)
+        found.append(int(np.minimum(a, b.reshape(-1, len(a)).sum(axis=0)).sum()))
+    return pa.array(found, pa.int64())
+
+
 def _index(batches, cells, texts, bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, block in text_blocks(batch.column(1)):
-            sizes, ids, entries = [], [], []
+            sizes, ids, counts, entries = [], [], [], []
             for shingles in shingle_sets(block):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
+                counts.append(_cell_counts(shingles) if len(shingles) else None)
                 entries.append(index_entries(shingles, cells, texts, bits).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(entries)))
@@ -165,9 +186,10 @@ def _index(batches, cells, texts, bits: int) -> Iterator[pa.RecordBatch]:
                     batch.column(0).slice(row, len(block)),
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
+                    pa.array(counts, pa.binary()),
                     lists,
                 ],
-                names=["doc_id", "n_shingles", "set_id", "entries"],
+                names=["doc_id", "n_shingles", "set_id", "cells", "entries"],
             )
 
 
@@ -218,17 +240,37 @@ def _stored_sets(wanted: DataFrame, documents: DataFrame, sets: DataFrame) -> Da
     if chosen.count() <= BROADCAST_IDS:
         chosen = F.broadcast(chosen)
 
-    def as_bytes(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in _sets(texts)], pa.binary())
+    def build(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        # An id may have several texts; only the one with this set counts.
+        found = zip(ids.to_pylist(), _sets(texts), strict=True)
+        return pa.array([s.tobytes() if len(s) and _set_id(s) == i else None for i, s in found], pa.binary())
 
-    shingles = F.arrow_udf(as_bytes, "binary")(F.col("text"))
     texts = documents.join(chosen, F.col("doc_id") == F.col("chosen"))
-    texts.select("set_id", shingles.alias("shingles")).dropDuplicates(["set_id"]).write.parquet(f"{path}/sets")
-    return spark.read.parquet(f"{path}/sets")
+    built = texts.select("set_id", F.arrow_udf(build, "binary")("set_id", "text").alias("shingles"))
+    built.where("shingles is not null").write.parquet(f"{path}/sets")
+    stored = spark.read.parquet(f"{path}/sets")
+    repeated = stored.groupBy("set_id").count().where("count > 1")
+    return stored if repeated.isEmpty() else stored.dropDuplicates(["set_id"])
 
 
 def verified_links(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the `pairs` (`a`, `b`) of set ids whose sets are similar enough."""
+    """Those of the `pairs` (`a`, `b`) of set ids whose sets are similar enough.
+
+    Most candidates share a few shingles and no more.  Small counts, which bound what two
+    sets can share, rule those out before whole sets are built and moved."""
+    spark, path = documents.sparkSession, new_work_dir(documents.sparkSession, "compared-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    counts = sets.join(wanted, "set_id").groupBy("set_id").agg(
+        F.first("cells").alias("cells"), F.first("n_shingles").alias("size")
+    )
+    for side in ("a", "b"):
+        own = counts.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("cells", "size")))
+        pairs = pairs.join(own, side)
+    most = F.arrow_udf(_most_shared, "long")("cells_a", "cells_b")
+    union = F.col("size_a") + F.col("size_b") - F.col("most")
+    possible = F.col("most").isNull() | (100 * F.col("most") >= 75 * union)
+    pairs.withColumn("most", most).where(possible).select("a", "b").write.parquet(path)
+    pairs = spark.read.parquet(path)
     found = _stored_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), documents, sets)
     left = found.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = found.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
@@ -368,11 +410,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     indexed = stored(
         documents.mapInArrow(
             lambda batches: _index(batches, *frequent.value),
-            "doc_id long, n_shingles long, set_id long, entries array<long>",
+            "doc_id long, n_shingles long, set_id long, cells binary, entries array<long>",
         ),
         "index",
     )
-    sets = indexed.select("doc_id", "n_shingles", "set_id")
+    sets = indexed.select("doc_id", "n_shingles", "set_id", "cells")
     entries = indexed.where("doc_id is not null").select(F.explode("entries").alias("entry"), "set_id", "n_shingles")
     shared = stored(
         entries.repartition("entry").mapInArrow(_shared, "entry long, set_id long, size long, members long"),
