@@ -113,7 +113,7 @@ def _best(terms, units, count: int, notices: Notices, weights: np.ndarray) -> tu
     lengths = np.bincount(unit, value**2, count) + np.bincount(units[~known], minlength=count) * weights[-1] ** 2
     vectors = notices.counts * weights[:-1]
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    cosines = np.stack([np.bincount(unit, value * vector[term], count) for vector in vectors])
+    cosines = np.stack([np.bincount(unit, value * vector[term], count) for vector in vectors]).astype(float)
     cosines /= np.sqrt(np.maximum(lengths, 1e-12))
     return cosines.max(axis=0), cosines.argmax(axis=0)
 

@@ -122,11 +122,11 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     fills = [int(sizes[b].sum()) for b in bins]
     fewest = -(-int(sizes.sum()) // capacity)
     open_bins = {k for k, fill in enumerate(fills) if fill < capacity}
-    count, failed = len(bins), 0
-    while count > fewest and len(open_bins) > 1 and failed < PATIENCE:
-        donor = min(open_bins, key=lambda k: (fills[k], k))
-        open_bins.discard(donor)
-        for target in sorted(open_bins, key=lambda k: (-fills[k], k)):
+    count, failed, tried = len(bins), 0, set()
+    while count > fewest and len(open_bins) > 1 and open_bins - tried and failed < PATIENCE:
+        donor, before = min(open_bins - tried, key=lambda k: (fills[k], k)), count
+        start = fills[donor]
+        for target in sorted(open_bins - {donor}, key=lambda k: (-fills[k], k)):
             while bins[donor] and fills[donor] <= fills[target] < capacity:
                 gain = _exchange(bins[donor], bins[target], sizes, capacity - fills[target])
                 if not gain:
@@ -136,9 +136,12 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
             if fills[target] == capacity:
                 open_bins.discard(target)
             if not bins[donor]:
+                open_bins.discard(donor)
+                count -= 1
                 break
-        count -= not bins[donor]
-        failed = failed + 1 if bins[donor] else 0
+        # After a change, bins that could not be emptied before get another try.
+        tried = {donor} if fills[donor] < start else tried | {donor}
+        failed = 0 if count < before else failed + 1
     return [b for b in bins if b]
 
 
