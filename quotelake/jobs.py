@@ -81,7 +81,7 @@ def ingest_quotes_stream(spark: SparkSession, folder: str) -> DataFrame:
     for wave in ([0, 1, 2], [3, 4, 5]):
         for b in wave:
             with session_conf(spark, PARQUET_WRITE_CONF):
-                responses.where(batch == b).coalesce(1).write.mode("append").parquet(source)
+                responses.where(batch == b).write.mode("append").parquet(source)
         ingest_stream.run_ingest(
             spark,
             ingest_stream.response_stream(spark, source, max_files_per_trigger=1),
@@ -510,7 +510,7 @@ def _tick_source(spark: SparkSession, folder: str) -> str:
     quarter = F.coalesce(F.quarter(utc_date("timestamp")), F.lit(0))
     for q in (1, 2, 3, 4, 0):
         with session_conf(spark, PARQUET_WRITE_CONF):
-            ticks.where(quarter == q).coalesce(1).write.mode("append").parquet(source)
+            ticks.where(quarter == q).write.mode("append").parquet(source)
     return source
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,31 +30,14 @@ def approx_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def approx_top_symbols(ticks: DataFrame, k: int = 10, counters: int = 1000) -> DataFrame:
-    """Heavy hitters: the `k` symbols with the most ticks and estimated counts.
-
-    Each input partition keeps only its `counters` largest local counts (a
-    partition-local summary in the spirit of Misra-Gries); the summaries are summed
-    per symbol.  A symbol dropped from a partition's summary loses at most that
-    partition's (counters+1)-th count, itself at most rows/(counters+1), so every
-    estimate is within N/(counters+1) below the exact count.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch["symbol"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is not None and len(counts):
-            top = counts.nlargest(counters)
-            yield pd.DataFrame({"symbol": top.index.astype(object), "n": top.values.astype("int64")})
-
-    summaries = ticks.where(F.col("symbol").isNotNull()).select("symbol").mapInPandas(
-        summarize, "symbol string, n long"
-    )
+def approx_top_symbols(ticks: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The `k` symbols with the most ticks and their estimated counts, from a mergeable
+    frequent-items sketch.  Tracking 10,000 items keeps the error well below a
+    thousandth of all ticks, however many symbols there are."""
+    top = F.expr(f"approx_top_k(symbol, {int(k)}, {int(tracked)})")
     return (
-        summaries.groupBy("symbol")
-        .agg(F.sum("n").cast("double").alias("ticks_estimate"))
-        .orderBy(F.desc("ticks_estimate"), "symbol")
-        .limit(k)
+        ticks.where(F.col("symbol").isNotNull())
+        .agg(top.alias("top"))
+        .select(F.inline("top"))
+        .select(F.col("item").alias("symbol"), F.col("count").cast("double").alias("ticks_estimate"))
     )

@@ -10,6 +10,7 @@ replace is idempotent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,5 +227,7 @@ def _exists(spark: SparkSession, path: str, schema: str) -> bool:
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
