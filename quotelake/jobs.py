@@ -19,6 +19,7 @@ from quotelake.operators import anomaly, cleaning, ingest, ledger, marts, qualit
 from quotelake.plans import curate as curate_plan
 from quotelake.plans import ingest as ingest_plan
 from quotelake.plans import load as load_plan
+from quotelake.plans import publish as publish_plan
 from quotelake.functions.time import utc_date
 from quotelake.schemas import TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, read_table, session_conf
@@ -268,6 +269,15 @@ def add_date_parts(spark, folder):
     return cleaning.add_date_parts(_ticks(spark, folder, "curated_ticks"))
 
 
+def publish_clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Trusted ticks, one per canonical symbol and instant."""
+    published = new_work_dir(spark, "clean-ticks")
+    publish_plan.publish_clean_ticks(
+        spark, _ticks(spark, folder, "curated_ticks"), published, new_work_dir(spark, "unusable-ticks")
+    )
+    return spark.read.parquet(published).select("symbol", "timestamp", "price", "rows")
+
+
 # -- warehouse ----------------------------------------------------------------------
 def load_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, staging=True)

@@ -13,6 +13,7 @@ import contextlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -61,6 +62,17 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def table_exists(spark: SparkSession, path: str, schema: str) -> bool:
+    """Whether a Parquet folder exists; any error but a missing path is raised."""
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

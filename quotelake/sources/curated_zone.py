@@ -7,10 +7,12 @@ microseconds so Parquet statistics allow time-range pruning.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.time import day_path, month_path, year_path
+from quotelake.functions.time import day_path
 from quotelake.schemas import CURATED, NULL_PARTITION, PARTITION_COLUMNS, TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, session_conf
 
@@ -51,6 +53,19 @@ def relative_file(path_col: str = "_metadata.file_path"):
     return F.regexp_extract(F.col(path_col), RELATIVE_FILE, 1)
 
 
+def data_files(spark: SparkSession, root: str) -> list[str]:
+    """Root-relative paths of the zone's data files, from the file listing that Spark
+    makes to plan a scan; no file is opened."""
+    found = (re.search(RELATIVE_FILE, path) for path in read_curated(spark, root).inputFiles())
+    return sorted({match.group(1) for match in found if match})
+
+
+def read_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
+    """All six columns of the named data files only."""
+    paths = [f"{root}/{file}" for file in files]
+    return spark.read.schema(CURATED).option("basePath", root).parquet(*paths)
+
+
 def curated_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file: its root-relative path, day folder, rows and size.
 
@@ -82,21 +97,23 @@ GRAINS = ("year", "month", "day")
 def partition_folders(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     """Distinct folders holding data at year, month or day grain, unpadded, with '/'.
 
+    Names come from the file listing, so their number is bounded by the calendar and
+    no data is read.
+
     Raises ValueError('No partitions found') when the zone holds no data.
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    parts = read_curated(spark, root).select(*PARTITION_COLUMNS).distinct()
-    if grain == "year":
-        path = year_path("year")
-    elif grain == "month":
-        path = month_path("year", "month")
-    else:
-        path = day_path("year", "month", "day")
-    folders = parts.select(path.alias("partition_path"), *PARTITION_COLUMNS[: GRAINS.index(grain) + 1]).distinct()
-    if folders.isEmpty():
+    names = PARTITION_COLUMNS[: GRAINS.index(grain) + 1]
+    folders = {tuple(file.split("/")[: len(names)]) for file in data_files(spark, root)}
+    if not folders:
         raise ValueError("No partitions found")
-    return folders
+    texts = [[level.split("=", 1)[1] for level in folder] for folder in folders]
+    rows = [
+        ("/".join(folder) + "/", *[None if text == NULL_PARTITION else int(text) for text in values])
+        for folder, values in zip(folders, texts)
+    ]
+    return spark.createDataFrame(rows, ", ".join(["partition_path string", *[f"{name} int" for name in names]]))
 
 
 def register_table(spark: SparkSession, name: str, root: str) -> DataFrame:

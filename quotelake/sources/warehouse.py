@@ -2,8 +2,8 @@
 
 The fact table is partitioned by ``year, month, day`` and sorted by `timestamp`
 within each file.  Keyed changes rewrite only the partitions they touch, through
-dynamic partition overwrite from a materialised copy, so every other date's files
-stay untouched and a failed rewrite can be replayed from that copy.
+dynamic partition overwrite from a stored copy, so every other date's files stay
+untouched and the next run finishes a rewrite that was stopped.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.schemas import CURATED, LEDGER, NULL_PARTITION, PARTITION_COLUMNS, TICK_COLUMNS
-from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, session_conf
+from quotelake.session import PARQUET_WRITE_CONF, session_conf
+from quotelake.sources.changes import apply_change, finish_pending, partition_folder
 
 PartitionValue = tuple  # (year, month, day), any part may be None
 
@@ -32,12 +33,6 @@ def _key_text(values: PartitionValue) -> str:
     return "/".join(NULL_PARTITION if v is None else str(v) for v in values)
 
 
-def partition_dir(root: str, values: PartitionValue, cols=PARTITION_COLUMNS) -> str:
-    return root.rstrip("/") + "/" + "/".join(
-        f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(cols, values)
-    )
-
-
 def sorted_for_write(df: DataFrame, sort_col: str = "timestamp") -> DataFrame:
     """Group rows of a date into few tasks and sort each task by date then time, so
     every written file is ordered by `sort_col` (nulls first).
@@ -50,11 +45,9 @@ def sorted_for_write(df: DataFrame, sort_col: str = "timestamp") -> DataFrame:
     return df.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*order)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append", dynamic: bool = False) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write six-column ticks partitioned by date, sorted by timestamp within files."""
     writer = sorted_for_write(df.select(*TICK_COLUMNS)).write.mode(mode).partitionBy(*PARTITION_COLUMNS)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     with session_conf(df.sparkSession, PARQUET_WRITE_CONF):
         writer.parquet(path)
 
@@ -75,33 +68,35 @@ def rewrite_partitions(
     touched: list[PartitionValue],
     keep: Callable[[DataFrame], DataFrame],
     additions: DataFrame | None,
+    change_id: str | None = None,
+    loaded: DataFrame | None = None,
+    ledger: str | None = None,
 ) -> None:
     """Replace the rows of the touched partitions by ``keep(old rows) ∪ additions``.
 
-    The new content is first written to a scratch copy of plain files (cutting
-    lineage to the old files, so the move can be replayed from it), then moved in
-    by dynamic partition overwrite.  A touched partition
-    left with no rows is overwritten by an empty file.  `additions` must only hold
-    rows of touched partitions.
+    The change can be finished after a stop at any point, together with the ledger
+    entries for `loaded` (see `quotelake.sources.changes`).  A touched partition left
+    with no rows is overwritten by an empty file.  `additions` must only hold rows of
+    touched partitions.
     """
-    if not touched:
+    if not touched and loaded is None:
         return
     keys = sorted({_key_text(t) for t in touched})
     old = read_ticks_table(spark, path).where(partition_key().isin(keys))
     new = keep(old).select(*TICK_COLUMNS)
     if additions is not None:
         new = new.unionByName(additions.select(*TICK_COLUMNS))
-    copy = new_work_dir(spark, "rewrite")
-    with session_conf(spark, PARQUET_WRITE_CONF):
-        new.write.mode("errorifexists").parquet(copy)
-    staged = spark.read.schema(CURATED).parquet(copy)
-    present = {_key_text(p) for p in distinct_partitions(staged)}
-    write_table(staged, path, mode="overwrite", dynamic=True)
-    empty = spark.createDataFrame([], CURATED).select("symbol", "price", "timestamp")
-    for values in touched:
-        if _key_text(values) not in present:
-            with session_conf(spark, PARQUET_WRITE_CONF):
-                empty.write.mode("overwrite").parquet(partition_dir(path, values))
+    apply_change(
+        spark,
+        path,
+        new,
+        partition_by=PARTITION_COLUMNS,
+        sort_by=["timestamp"],
+        replaced=[partition_folder(t, PARTITION_COLUMNS) for t in touched],
+        change_id=change_id,
+        loaded=loaded,
+        ledger=ledger,
+    )
 
 
 @dataclass(frozen=True)
@@ -147,6 +142,10 @@ class Warehouse:
             ledger_rows.select("partition_path", "loaded_at").write.mode("errorifexists").parquet(self.ledger)
         return self
 
+    def recover(self, spark: SparkSession) -> int:
+        """Finish fact table changes that a stopped run left; loads do this first."""
+        return finish_pending(spark, self.fact)
+
     # -- reads ----------------------------------------------------------------------
     def read_fact(self, spark: SparkSession) -> DataFrame:
         return read_ticks_table(spark, self.fact)

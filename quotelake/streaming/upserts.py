@@ -10,7 +10,6 @@ replace is idempotent.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,9 @@ from quotelake.functions.time import utc_date, utc_hour_start
 from quotelake.operators.marts import keyed_finite
 from quotelake.operators.upsert import delete_matched, has_key, symbol_too_long
 from quotelake.schemas import CURATED, KEY_COLUMNS, TICK_COLUMNS
-from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, session_conf
+from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, session_conf, table_exists
 from quotelake.plans.load import partitions_holding
+from quotelake.sources.changes import apply_change, finish_pending, was_applied
 from quotelake.sources.warehouse import Warehouse, distinct_partitions, rewrite_partitions
 
 
@@ -34,26 +34,18 @@ def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition: str | None) -> None:
     """Replace rows of `path` whose key is in `updates` by the update rows.
 
-    The result is written to a scratch copy first, then moved in: by dynamic
-    partition overwrite of the touched partitions, or as a whole for an
-    unpartitioned table.  Every touched partition receives update rows, so none
-    is left empty.
+    A stop at any point is repaired by the next call or stream start (see
+    `quotelake.sources.changes`).  Every touched partition receives update rows, so
+    none is left empty.
     """
+    finish_pending(spark, path)
     columns = updates.columns
     current = spark.read.schema(updates.schema).parquet(path)
     if partition:
         touched = [r[0] for r in updates.select(partition).distinct().collect()]
         current = current.where(F.col(partition).isin(touched))
     merged = current.join(updates.select(*keys), keys, "left_anti").select(*columns).unionByName(updates)
-    copy = new_work_dir(spark, "upsert")
-    with session_conf(spark, PARQUET_WRITE_CONF):
-        writer = merged.write.mode("errorifexists")
-        (writer.partitionBy(partition) if partition else writer).parquet(copy)
-        staged = spark.read.schema(updates.schema).parquet(copy)
-        out = staged.write.mode("overwrite")
-        if partition:
-            out = out.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-        out.parquet(path)
+    apply_change(spark, path, merged, partition_by=[partition] if partition else [])
 
 
 def create_table(spark: SparkSession, path: str, schema: str, partition: str | None) -> None:
@@ -111,7 +103,8 @@ def hourly_bar_updates(ticks: DataFrame) -> DataFrame:
 
 def run_hourly_bars(spark: SparkSession, ticks: DataFrame, table: str, checkpoint: str) -> None:
     """Maintain the bars table at `table` (partitioned by UTC month of the bar)."""
-    if not _exists(spark, table, BARS_SCHEMA):
+    finish_pending(spark, table)
+    if not table_exists(spark, table, BARS_SCHEMA):
         create_table(spark, table, BARS_SCHEMA, "bar_month")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +128,8 @@ def latest_updates(ticks: DataFrame) -> DataFrame:
 
 def run_latest_prices(spark: SparkSession, ticks: DataFrame, table: str, checkpoint: str) -> None:
     """Keep a table of each symbol's latest tick, upserted per micro-batch."""
-    if not _exists(spark, table, LATEST_SCHEMA):
+    finish_pending(spark, table)
+    if not table_exists(spark, table, LATEST_SCHEMA):
         create_table(spark, table, LATEST_SCHEMA, None)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -186,11 +180,12 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         )
         rejects.awaitTermination()
 
-    applied = f"{wh.root}/stream_batches"
-
     def handler(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if _already_applied(session, applied, checkpoint, batch_id):
+        change_id = f"{checkpoint}#{batch_id}"
+        wh.recover(session)
+        # A batch replayed after its change was complete would add null-key rows again.
+        if was_applied(session, wh.fact, change_id):
             return
         with session_conf(session, PARQUET_WRITE_CONF):
             copy = new_work_dir(session, f"fact-batch-{batch_id}")
@@ -202,32 +197,13 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         holders = partitions_holding(session, wh, keys)
         inserted = rows.select(*TICK_COLUMNS)
         touched = sorted(set(holders) | set(distinct_partitions(inserted)), key=str)
-        rewrite_partitions(session, wh.fact, touched, keep=lambda old: delete_matched(old, keys), additions=inserted)
-        session.createDataFrame([(checkpoint, batch_id)], _APPLIED_SCHEMA).write.mode("append").parquet(applied)
+        rewrite_partitions(
+            session,
+            wh.fact,
+            touched,
+            keep=lambda old: delete_matched(old, keys),
+            additions=inserted,
+            change_id=change_id,
+        )
 
     _run(fact_updates(ticks.where(~symbol_too_long())), handler, f"{checkpoint}/upserts")
-
-
-_APPLIED_SCHEMA = "checkpoint string, batch_id bigint"
-
-
-def _already_applied(spark: SparkSession, path: str, checkpoint: str, batch_id: int) -> bool:
-    """Whether a micro-batch of this stream was already applied to the fact table.
-
-    A batch replayed after its handler finished but before Spark committed its
-    offsets is skipped, so rows with a null key are not appended twice.
-    """
-    if not _exists(spark, path, _APPLIED_SCHEMA):
-        return False
-    done = spark.read.schema(_APPLIED_SCHEMA).parquet(path)
-    return not done.where((F.col("checkpoint") == checkpoint) & (F.col("batch_id") == batch_id)).isEmpty()
-
-
-def _exists(spark: SparkSession, path: str, schema: str) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False

@@ -1,6 +1,7 @@
 """Streams converge to the batch answers whatever the batch split, and restart."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ def test_curation_stream_restart_reads_only_new_files(spark, small, scratch):
 
 def test_fact_upsert_skips_a_replayed_batch(spark, small, scratch):
     from quotelake.schemas import CURATED
+    from quotelake.sources import changes
     from quotelake.sources.warehouse import Warehouse
     from quotelake.streaming import upserts
 
@@ -50,6 +52,9 @@ def test_fact_upsert_skips_a_replayed_batch(spark, small, scratch):
     wh = Warehouse(f"{scratch}/wh").create(spark)
     upserts.run_fact_upsert(spark, upserts.tick_stream(spark, source), wh, f"{scratch}/cp")
     assert wh.read_fact(spark).count() == 2
-    # Replaying batch 0 against the same checkpoint must not add the null-key row again.
-    assert upserts._already_applied(spark, f"{wh.root}/stream_batches", f"{scratch}/cp", 0)
-    assert not upserts._already_applied(spark, f"{wh.root}/stream_batches", f"{scratch}/other", 0)
+    assert changes.was_applied(spark, wh.fact, f"{scratch}/cp#0")
+    assert not changes.was_applied(spark, wh.fact, f"{scratch}/other#0")
+    # The stream's own record of the finished batch is lost, so it runs the batch again.
+    shutil.rmtree(f"{scratch}/cp/upserts/commits")
+    upserts.run_fact_upsert(spark, upserts.tick_stream(spark, source), wh, f"{scratch}/cp")
+    assert wh.read_fact(spark).count() == 2
