@@ -184,14 +184,13 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         session = batch.sparkSession
         change_id = f"{checkpoint}#{batch_id}"
         wh.recover(session)
-        # A batch replayed after its change was complete would add null-key rows again.
-        if was_applied(session, wh.fact, change_id):
-            return
+        # Every batch is read whole, a replayed one too: only then is its state committed.
         with session_conf(session, PARQUET_WRITE_CONF):
             copy = new_work_dir(session, f"fact-batch-{batch_id}")
             batch.write.parquet(copy)
         rows = session.read.parquet(copy)
-        if rows.isEmpty():
+        # A batch replayed after its change was complete would add null-key rows again.
+        if was_applied(session, wh.fact, change_id) or rows.isEmpty():
             return
         keys = rows.where("_keyed").select(*KEY_COLUMNS).distinct()
         holders = partitions_holding(session, wh, keys)
