@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import (
-    MICROS_PER_DAY,
     MICROS_PER_HOUR,
+    floor_div,
     utc_date,
     utc_hour_start,
     utc_slot,
 )
-from quotelake.operators.timeseries import asof_latest, with_context_day, with_previous
+from quotelake.operators.timeseries import asof_latest, with_previous
 
 SLOTS_PER_DAY = 288  # five-minute schedule
 
@@ -115,33 +115,57 @@ def tick_returns(ticks: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> Data
 
 
 def rolling_volatility(returns: DataFrame, hours: int = 24) -> DataFrame:
-    """Sample standard deviation of log returns over the trailing window (t - 24h, t].
+    """Sample standard deviation of log returns over the trailing window (t - hours, t].
 
-    Rows are partitioned by (symbol, UTC day) with a copy of each row in the next
-    day's partition as context, so no task holds a whole symbol.
+    `returns` holds one row per (symbol, timestamp).  Time is cut into blocks as long as
+    the window, so a window is the start of its own block up to t and the end of the
+    block before, after t - hours.  Both are running statistics, and each row is read
+    a fixed number of times however many rows a block has.
     """
     span = hours * MICROS_PER_HOUR
-    if span > MICROS_PER_DAY:
-        raise ValueError("the trailing window may span at most one day")
-    w = (
-        Window.partitionBy("symbol", "_day")
-        .orderBy(F.unix_micros("timestamp"))
-        .rangeBetween(-(span - 1), 0)
+    block = Window.partitionBy("symbol", "_block")
+    up_to_here = block.orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    from_here = block.orderBy(F.desc("_t")).rowsBetween(Window.unboundedPreceding, 0)
+    in_blocks = (
+        returns.select("symbol", "timestamp", "log_return", F.unix_micros("timestamp").alias("_t"))
+        .withColumn("_block", floor_div(F.col("_t"), span))
+        .select("*", _moments(up_to_here).alias("_start"), _moments(from_here).alias("_rest"))
+    )
+    # Each row also goes to the next block, one window later, to offer the rest of its own.
+    own = F.struct(F.col("_block"), F.col("_t"), F.lit(True).alias("own"))
+    later = F.struct((F.col("_block") + 1).alias("_block"), (F.col("_t") + span).alias("_t"), F.lit(False).alias("own"))
+    placed = in_blocks.withColumn("_at", F.explode(F.array(own, later))).select(
+        "symbol", "timestamp", "_start", "_at.*", F.when(~F.col("_at.own"), F.col("_rest")).alias("_rest")
+    )
+    after = block.orderBy(F.desc("_t"), F.desc("own")).rowsBetween(Window.unboundedPreceding, 0)
+    start, end = F.col("_start"), F.col("_end")
+    n = start["n"] + F.coalesce(end["n"], F.lit(0))
+    apart = F.coalesce(end["mean"] - start["mean"], F.lit(0.0))
+    squares = (
+        start["n"] * start["variance"]
+        + F.coalesce(end["n"] * end["variance"], F.lit(0.0))
+        + apart * apart * start["n"] * F.coalesce(end["n"], F.lit(0)) / n
     )
-    n = F.count("log_return").over(w)
     return (
-        with_context_day(returns.select("symbol", "timestamp", "log_return"))
-        .withColumns({"returns": n, "_sd": F.stddev_samp("log_return").over(w)})
-        .where("_own")
+        placed.withColumn("_end", F.last("_rest", ignorenulls=True).over(after))
+        .where("own")
         .select(
             "symbol",
             "timestamp",
-            F.col("returns").cast("long").alias("returns"),
-            F.when(F.col("returns") >= 2, F.col("_sd")).alias("volatility"),
+            n.cast("long").alias("returns"),
+            F.when(n >= 2, F.sqrt(squares / (n - 1))).alias("volatility"),
         )
     )
 
 
+def _moments(window) -> Column:
+    return F.struct(
+        F.count("log_return").over(window).alias("n"),
+        F.avg("log_return").over(window).alias("mean"),
+        F.var_pop("log_return").over(window).alias("variance"),
+    )
+
+
 def price_spikes(returns: DataFrame, threshold: float = 0.20) -> DataFrame:
     """Ticks whose price moved by more than `threshold` from the previous tick, either way."""
     ratio = F.col("price") / F.col("prev_price")

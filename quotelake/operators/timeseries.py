@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div
+from quotelake.functions.time import MICROS_PER_HOUR, floor_div
 
 
 def bucket_of(ts: str, bucket_micros: int):
@@ -103,17 +103,3 @@ def asof_latest(
         found[ts].alias(f"tick_{ts}"),
         found[value].alias(f"tick_{value}"),
     )
-
-
-def with_context_day(rows: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Tag rows with their UTC day and add a copy tagged with the next day.
-
-    A trailing window of at most one day over rows of day d then only needs rows
-    of days d-1 and d, so partitioning by (key, day) bounds each task while the
-    copies give every row its full trailing context.  `_own` marks originals.
-    """
-    day = floor_div(F.unix_micros(F.col(ts)), MICROS_PER_DAY)
-    return rows.withColumn(
-        "_copy", F.explode(F.array(F.struct(day.alias("_day"), F.lit(True).alias("_own")),
-                                   F.struct((day + 1).alias("_day"), F.lit(False).alias("_own"))))
-    ).select("*", "_copy._day", "_copy._own").drop("_copy")

@@ -43,3 +43,6 @@ def test_fetch_and_ingest_lands_the_capture(spark, scratch):
     assert outcomes == ["landed", "no_response"]
     landed = read_raw_zone(spark, f"{scratch}/raw").collect()
     assert [(r.symbol, r.price) for r in landed] == [("ETH-USD", 3000.25)]
+    # A second run adds its own record and does not land the first capture again.
+    fetch_and_ingest(spark, endpoints, f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/capture")
+    assert read_raw_zone(spark, f"{scratch}/raw").count() == 2
