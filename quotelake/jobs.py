@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import anomaly, cleaning, ingest, ledger, marts, quality, sketches, upsert
+from quotelake.operators import anomaly, cleaning, ingest, ledger, marts, outages, quality, sketches, upsert
 from quotelake.plans import curate as curate_plan
 from quotelake.plans import ingest as ingest_plan
 from quotelake.plans import load as load_plan
@@ -495,6 +495,10 @@ def endpoint_health(spark, folder):
     return quality.endpoint_health(_t(spark, folder, "feed_endpoints"), _t(spark, folder, "quote_responses"))
 
 
+def feed_outages(spark, folder):
+    return outages.feed_outages(_t(spark, folder, "quote_responses"))
+
+
 def approx_distinct_symbols_daily(spark, folder):
     return sketches.approx_distinct_symbols_daily(_ticks(spark, folder, "curated_ticks"))
 

@@ -109,3 +109,18 @@ def test_endpoint_health(spark, folder):
         for eid, url in brute.table(folder, "feed_endpoints", "endpoint_id, url")
     ]
     assert spark_bag(jobs.endpoint_health(spark, folder)) == brute.bag(expected)
+
+
+def test_feed_outages(spark, folder):
+    responses = brute.table(folder, "quote_responses", "endpoint_id, response_id, status, body, fetched_at")
+    responses = [(*r[:4], None if r[4] is None else brute.micros(r[4])) for r in responses]
+    in_time = sorted(responses, key=lambda r: (r[4] is not None, r[4] or 0, r[1]))
+    done, running = [], {}
+    for endpoint, response, status, body, fetched in in_time:
+        if brute.outcome(status, body)[0] != "landed":
+            run = running.setdefault(endpoint, [endpoint, response, fetched, fetched, None, 0])
+            run[3], run[5] = fetched, run[5] + 1
+        elif endpoint in running:
+            running[endpoint][4] = fetched
+            done.append(tuple(running.pop(endpoint)))
+    assert spark_bag(jobs.feed_outages(spark, folder)) == brute.bag(done + [tuple(run) for run in running.values()])
