@@ -3,7 +3,8 @@ random text hardly at all.
 
 How far prose compresses depends on its length, so each band of lengths has its own
 limits.  They hold for the zstandard ratio of the whole text and of its fixed chunks:
-a text also fails if many of its chunks do, even where the rest evens the whole out.
+a text also fails if chunks that make up much of it do, even where the rest evens the
+whole out.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BANDS = (
     (8192, 0.24, 0.72),
 )
 CHUNK_BYTES = 4096
+# Share of a text's bytes that may lie in failed chunks.
 MOST_FAILED_CHUNKS = 0.25
 
 SYMBOL = np.zeros(256, dtype=bool)
@@ -77,12 +79,15 @@ def _ratios(text: memoryview, compress) -> tuple[float | None, float, bool]:
     if not len(text):
         return None, 0.0, True
     compressed = len(compress(text))
-    failed = chunks = 0
-    if len(text) >= 2 * CHUNK_BYTES:
-        for start in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES):
-            failed += outside_band(CHUNK_BYTES, len(compress(text[start : start + CHUNK_BYTES])))
-            chunks += 1
-    share = failed / chunks if chunks else 0.0
+    failed = failed_to = 0
+    if len(text) >= CHUNK_BYTES:
+        # The last chunk ends with the text and may overlap the one before it.
+        for start in (*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES):
+            end = start + CHUNK_BYTES
+            if outside_band(CHUNK_BYTES, len(compress(text[start:end]))):
+                failed += end - max(start, failed_to)
+                failed_to = end
+    share = failed / len(text)
     kept = not outside_band(len(text), compressed) and share <= MOST_FAILED_CHUNKS
     return compressed / len(text), share, kept
 

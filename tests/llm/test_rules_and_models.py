@@ -25,6 +25,17 @@ def test_compression_rules(spark, odd, odd_rows, empty):
     assert compression_verdicts(empty).count() == 0
 
 
+def test_every_part_of_a_text_is_in_a_tested_chunk(spark):
+    """The repeated sentence and the noise are made up for the test."""
+    sentence, words = "This sentence comes again and again. " * 200, prose(8, 6000)
+    noise = "".join(random.Random(2).choices([chr(c) for c in range(33, 127)], k=4095))
+    texts = [words[:8192] + sentence[:4095], words[:8192] + noise, words[:2500] + sentence[:4500], words[:12287], words[:5000]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in compression_verdicts(frame).collect()}
+    assert [found[k].kept_by_ratio for k in range(5)] == [False, False, False, True, True]
+    assert found[0].failed_chunks == 4096 / 12287
+
+
 def test_mix_reaches_targets_and_agrees_between_runs(spark, odd, odd_rows, empty):
     rows = [(k, prose(k, 5 + k % 40), f"s{k % 4}" if k % 3 else "big") for k in range(3000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
