@@ -74,13 +74,14 @@ def _same_text(documents: DataFrame) -> list[Column]:
 def _linked(weak: DataFrame, strong: DataFrame) -> DataFrame:
     """Weak candidates with a part of another role within the scope.
 
-    Both sides are cut into stretches as long as the scope, and a candidate is looked
-    up in its own and the two next to it, so only near parts meet."""
-    stretch = F.floor(F.col("start") / SCOPE)
-    key = ["text_hash", "text_length"]
-    near = weak.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
+    Texts are cut into stretches as long as the scope.  A part is in every stretch that
+    it covers, and a candidate is looked up in all that its scope covers, before and
+    behind it, so only near parts meet."""
+    stretches = lambda first, last: F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
+    key, start, end = ["text_hash", "text_length"], F.col("start"), F.col("end")
+    near = weak.withColumn("stretch", stretches(start - SCOPE, end + SCOPE))
     other = weak.unionByName(strong).select(
-        *key, stretch.alias("stretch"), *(F.col(c).alias(f"other_{c}") for c in ("start", "end", "role"))
+        *key, stretches(start, end - 1).alias("stretch"), *(F.col(c).alias(f"other_{c}") for c in ("start", "end", "role"))
     )
     return (
         near.join(other, [*key, "stretch"])

@@ -106,6 +106,20 @@ def test_secrets_need_complementary_parts(spark, odd, odd_rows, empty):
     assert secret_scan.redact_documents(empty).count() == 0
 
 
+def test_parts_within_the_scope_meet_wherever_they_stand(spark):
+    """All credentials here are made up for the test."""
+    part = "x9K" * 14
+    texts = [
+        "." * 298 + " " + part[:40] + " " * 270 + "user: jane",
+        "x9K" * 300 + " https://db.example.com/x",
+        "https://db.example.com/" + "z" * 900 + " " + part,
+        part + " " * 300 + "user: jane",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in secret_scan.find_secrets(frame).collect()}
+    assert found == {0: 2, 1: 2, 2: 2, 3: 0}
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software"),
