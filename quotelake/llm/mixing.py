@@ -32,13 +32,16 @@ def _count_words(batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), batch.column(1), batch.column(3), size], names=names)
 
 
-def document_sizes(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `source`, number of words (`size`), and the document's hash `place`.
+def document_place() -> Column:
+    """A document's hash.  It covers id and text, so rows that differ get places of
+    their own."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+
 
-    The hash covers id and text, so rows that differ get places of their own."""
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `source`, number of words (`size`), and the document's hash `place`."""
     rows = documents.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), "text", place.alias("place")
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), "text", document_place().alias("place")
     )
     return rows.mapInArrow(_count_words, "doc_id long, source string, place long, size long")
 
