@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import mixing, packing, token_files
+from quotelake.llm import language_id, mixing, packing, token_files
 from quotelake.llm.compression_rules import compression_verdicts
+from quotelake.llm.filter_audit import audit_filters
 from quotelake.llm.labelled import held_out
 from quotelake.llm.ngram_join import near_duplicate_groups
 from quotelake.llm.quality_model import quality_score, train_quality
+from quotelake.llm.resampling import resample
 from quotelake.llm.secret_scan import STRONG, describe_spans, find_secrets
 from quotelake.llm.tokens import vocabulary_path
 from quotelake.llm.toxicity import toxicity_score, train_toxicity
@@ -92,3 +94,22 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows of every twentieth vector."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, those like the benchmark's texts preferred."""
+    return resample(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove in every order, by language."""
+    return audit_filters(*(read_table(spark, folder, name) for name in ("documents", "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, with the fifth that training never saw marked."""
+    documents = read_table(spark, folder, "documents")
+    model = language_id.train_languages(documents, language_id.vocabulary_path())
+    return documents.select(
+        "doc_id", language_id.held_out().alias("held_out"), language_id.text_language(F.col("text"), model).alias("found")
+    ).select("doc_id", "held_out", "found.*")
