@@ -6,14 +6,17 @@ better than the ordinary one by several bytes repeats something typical of toxic
 Thresholds on those differences are calibrated on labelled documents.
 
 Toxic texts consist mostly of ordinary words, so a dictionary of their frequent
-strings would be much like the other one.  Training keeps the words that stand out
-against the other class, counted by the distinct words they follow; copies of one
-text then count once.
+strings would be much like the other one.  Training keeps the strings that stand out
+against the other class: whole words, and beginnings of words that take many endings.
+They are counted by the distinct words they stand in and follow; copies of one text then
+count once.  Each string is judged by its own two frequencies, so those of a language with
+few texts count as much as those of the most frequent one.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -28,17 +31,29 @@ from quotelake.llm.labelled import labelled_sample
 from quotelake.llm.text_blocks import text_blocks
 
 # Windows stay below the 64 literals from which zstandard would add a code table.
-WINDOW_BYTES = 40
+WINDOW_BYTES = 28
 # Both dictionaries and all windows begin with this text, so that every window is
 # stored compressed and a single match already shows in its length.
-OPENING = b"=-=the-shared-opening-of-all-windows=-= "
-# A typical word follows this many distinct words, and stands out by this many
-# standard deviations.
-LEAST_CONTEXTS = 5
-LEAST_DEVIATIONS = 4
-DICTIONARY_WORDS = 64
+OPENING = b"=-=the-shared-opening-of-all-windows=-="
+# Each run of spaces is written so.  A match takes LEAST_MATCH bytes: the beginning of a
+# word and the space before it, or else many letters.
+SPACE = b" \x01"
+LEAST_MATCH = 6
+# Stands between a dictionary's strings, so that no match goes from one into the next.
+BREAK = b"\x02"
+WHITE = re.compile(rb"[\x09-\x0d\x20]+")
+# No match begins in the last bytes of a text, so windows end with these.
+ENDING = b"\x03\x04\x05\x06\x07\x0e\x0f\x10"
+# A typical string is found in this many distinct places, is this many times as frequent
+# as in the other class, and stands out by this many standard deviations.
+LEAST_PLACES = 5
+LEAST_RATIO = 5
+LEAST_DEVIATIONS = 6
+# Characters of a typical string, and bytes of all in one dictionary.
+STRING_LENGTHS = range(4, 17)
+DICTIONARY_BYTES = 4096
 # Differences, in bytes, at which windows are counted.
-MARGINS = (4, 5, 6, 8)
+MARGINS = (1, 2, 4, 6)
 
 
 @dataclass(frozen=True)
@@ -54,7 +69,7 @@ class ToxicityModel:
 def _compressor(content: bytes):
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
-        min_match=5,
+        min_match=LEAST_MATCH,
         search_log=3,
         window_log=10,
         chain_log=8,
@@ -68,13 +83,15 @@ def _compressor(content: bytes):
 
 
 def text_windows(text: bytes) -> list[bytes]:
-    """The whole text in windows that end after a space where they can."""
+    """The whole text in windows that begin with a space where they can, so that a typical
+    string and the space before it lie in one window."""
+    text = WHITE.sub(SPACE, b" " + text)
     found, start = [], 0
     while start < len(text):
         end = start + WINDOW_BYTES
         if end < len(text):
-            end = text.rfind(b" ", start, end) + 1 or end
-        found.append(OPENING + text[start:end])
+            end = max(text.rfind(SPACE[:1], start + 1, end), 0) or end
+        found.append(OPENING + text[start:end] + ENDING)
         start = end
     return found
 
@@ -103,41 +120,62 @@ def window_features(text: bytes, model: ToxicityModel) -> list[float]:
     ]
 
 
-def _contexts(texts: list[str]) -> tuple[Counter, int]:
+def _places(texts: list[str]) -> tuple[Counter, int]:
+    """Distinct words before each beginning of a word, summed over the words that begin so,
+    and the number of distinct pairs of neighbours."""
     pairs: set[tuple[str, str]] = set()
     for text in texts:
         words = text.lower().split()
         pairs.update(zip(words[:-1], words[1:], strict=True))
-    return Counter(word for _, word in pairs), len(pairs)
+    places: Counter = Counter()
+    for word, count in Counter(word for _, word in pairs).items():
+        for length in STRING_LENGTHS:
+            places[word[:length]] += count
+            if length >= len(word):
+                break
+    return places, len(pairs)
 
 
 def _typical(own: Counter, size: int, other: Counter, other_size: int) -> list[str]:
-    """Words that follow clearly more distinct words than in the other class: at least
-    half as significant as the best, and three times as frequent."""
+    """Strings that stand in clearly more places than in the other class, the clearest
+    first.  Of strings that begin alike only the clearest is kept."""
     scores = {}
-    for word, count in own.items():
-        rate, other_rate = count / size, (other[word] + 1) / max(other_size, 1)
-        if count >= LEAST_CONTEXTS and len(word) > 2 and rate > 3 * other_rate:
-            pooled = (count + other[word] + 1) / (size + other_size)
-            scores[word] = (rate - other_rate) / np.sqrt(pooled * (1 / size + 1 / max(other_size, 1)))
-    least = max(LEAST_DEVIATIONS, max(scores.values(), default=0) / 2)
-    ranked = sorted(scores, key=lambda word: (-scores[word], word))
-    return [word for word in ranked if scores[word] >= least][:DICTIONARY_WORDS]
-
-
-def _ordinary_words(like: list[str], toxic: Counter, ordinary: Counter, rate: float, size: int) -> list[str]:
-    """As many words of ordinary text, each as long as its counterpart and about as
+    for string, count in own.items():
+        rate, other_rate = count / size, (other[string] + 1) / max(other_size, 1)
+        if count >= LEAST_PLACES and len(string) >= STRING_LENGTHS[0] and rate > LEAST_RATIO * other_rate:
+            pooled = (count + other[string] + 1) / (size + other_size)
+            score = (rate - other_rate) / np.sqrt(pooled * (1 / size + 1 / max(other_size, 1)))
+            if score >= LEAST_DEVIATIONS:
+                scores[string] = score
+    kept: list[str] = []
+    beginnings: set[str] = set()
+    room = DICTIONARY_BYTES
+    for string in sorted(scores, key=lambda s: (-scores[s], -len(s), s)):
+        own_beginnings = {string[:length] for length in range(STRING_LENGTHS[0], len(string) + 1)}
+        if string in beginnings or not own_beginnings.isdisjoint(kept):
+            continue
+        room -= len(string.encode()) + 1
+        if room < 0:
+            break
+        kept.append(string)
+        beginnings |= own_beginnings
+    return kept
+
+
+def _ordinary_strings(like: list[str], own: Counter, ordinary: Counter, size: int, other_size: int) -> list[str]:
+    """As many strings of ordinary text, each as long as its counterpart and about as
     frequent, so that neither dictionary matches more by size alone."""
-    candidates = sorted(
-        (w for w, n in ordinary.items() if n >= LEAST_CONTEXTS and w not in like),
-        key=lambda w: (abs(np.log(ordinary[w] / size / rate)), w),
-    )
-    chosen: list[str] = []
-    for word in like:
-        same = (w for w in candidates if len(w.encode()) == len(word.encode()) and w not in chosen)
-        if found := next(same, None):
-            chosen.append(found)
-    return chosen
+    by_length: dict[int, list[str]] = {}
+    for string, count in ordinary.items():
+        if count >= LEAST_PLACES and len(string) >= STRING_LENGTHS[0] and count / other_size > own[string] / size / 2:
+            by_length.setdefault(len(string.encode()), []).append(string)
+    chosen: dict[str, None] = {}
+    for string in like:
+        rate = own[string] / size * other_size
+        same = (s for s in by_length.get(len(string.encode()), []) if s not in chosen)
+        if found := min(same, key=lambda s: (abs(np.log(ordinary[s] / rate)), s), default=None):
+            chosen[found] = None
+    return list(chosen)
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -158,7 +196,7 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 def fit_model(sample: pd.DataFrame) -> ToxicityModel:
     """Train on rows of `text`, `label` and `weight`.  Without both classes, or without
-    words that tell them apart, every score is the share of label 1."""
+    strings that tell them apart, every score is the share of label 1."""
     toxic = sample.loc[sample["label"] == 1, "text"].tolist()
     ordinary = sample.loc[sample["label"] == 0, "text"].tolist()
     weights = sample["weight"].to_numpy(dtype=float)
@@ -168,13 +206,12 @@ def fit_model(sample: pd.DataFrame) -> ToxicityModel:
     constant = ToxicityModel(OPENING, OPENING, (float(np.log(share / (1 - share))), *[0.0] * (width - 1)))
     if not toxic or not ordinary:
         return constant
-    (own, size), (other, other_size) = _contexts(toxic), _contexts(ordinary)
-    words = _typical(own, size, other, other_size) if size else []
-    if not words:
+    (own, size), (other, other_size) = _places(toxic), _places(ordinary)
+    strings = _typical(own, size, other, other_size) if size else []
+    if not strings:
         return constant
-    rate = float(np.median([own[word] / size for word in words]))
-    plain = _ordinary_words(words, own, other, rate, max(other_size, 1))
-    contents = [OPENING + " ".join(["", *part, ""]).encode() for part in (words, plain)]
+    plain = _ordinary_strings(strings, own, other, size, max(other_size, 1))
+    contents = [OPENING + b"".join(BREAK + SPACE + s.encode() for s in [*part, ""]) for part in (strings, plain)]
     model = ToxicityModel(*contents, ())
     features = np.array([window_features(text.encode(), model) for text in sample["text"]])
     return ToxicityModel(*contents, tuple(_calibrate(features, sample["label"].to_numpy(), weights).tolist()))
