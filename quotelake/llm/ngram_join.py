@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
 from quotelake.llm.text_blocks import TextBlock, mix, text_blocks, windows
-from quotelake.session import new_work_dir
+from quotelake.session import new_work_dir, session_conf
 
 SHINGLE_WORDS = 5
 # A shingle in this many texts is frequent.  The list of frequent shingles goes to all
@@ -40,6 +40,11 @@ BROADCAST_IDS = 1 << 21
 FEW_MEMBERS = 16
 BLOCK_SETS = 200
 MATRIX_COLUMNS = 1 << 14
+# Rows and bytes that a Python worker gets at a time; whole texts and sets can be large.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shingle_sets(block: TextBlock) -> Iterator[np.ndarray]:
@@ -63,13 +68,14 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def _cells(batches, range_bits: int) -> Iterator[pa.RecordBatch]:
     """Shingles of many texts by range of their first bits, the next 32 bits of each."""
     for batch in batches:
-        found = np.sort(np.concatenate([*_sets(batch.column(0)), np.zeros(0, np.uint64)]))
-        ranges = np.searchsorted(found >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1))
-        cells = (found >> np.uint64(64 - range_bits - CELL_BITS)).astype(np.uint32)
-        parts = [cells[a:b].tobytes() for a, b in zip(ranges[:-1], ranges[1:], strict=True)]
-        yield pa.record_batch(
-            [pa.array(np.arange(len(parts))), pa.array(parts, pa.binary())], names=["range", "cells"]
-        )
+        for _, block in text_blocks(batch.column(0)):
+            found = np.sort(np.concatenate(list(shingle_sets(block))))
+            ranges = np.searchsorted(found >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1))
+            cells = (found >> np.uint64(64 - range_bits - CELL_BITS)).astype(np.uint32)
+            parts = [cells[a:b].tobytes() for a, b in zip(ranges[:-1], ranges[1:], strict=True)]
+            yield pa.record_batch(
+                [pa.array(np.arange(len(parts))), pa.array(parts, pa.binary())], names=["range", "cells"]
+            )
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
@@ -171,14 +177,23 @@ def _most_shared(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _index(batches, cells, texts, bits: int) -> Iterator[pa.RecordBatch]:
+    """The set of each text and what it is indexed under.  Of copies within a partition
+    only the first is indexed, so that many copies don't meet in one task later."""
+    indexed: set[int] = set()
     for batch in batches:
         for row, block in text_blocks(batch.column(1)):
             sizes, ids, counts, entries = [], [], [], []
-            for shingles in shingle_sets(block):
+            named = batch.column(0).slice(row, len(block)).is_valid().to_pylist()
+            for shingles, has_id in zip(shingle_sets(block), named, strict=True):
+                set_id = _set_id(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
-                ids.append(_set_id(shingles) if len(shingles) else None)
+                ids.append(set_id)
                 counts.append(_cell_counts(shingles) if len(shingles) else None)
-                entries.append(index_entries(shingles, cells, texts, bits).view(np.int64))
+                if has_id and set_id not in indexed:
+                    entries.append(index_entries(shingles, cells, texts, bits).view(np.int64))
+                    indexed.add(set_id)
+                else:
+                    entries.append(np.zeros(0, dtype=np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(entries)))
             yield pa.record_batch(
@@ -399,13 +414,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Texts without words link with nothing and are components of their own, as are rows
     with a null id.  Repeated rows get equal results.  Only `doc_id` and `text` are
     read; an empty table gives an empty result."""
+    with session_conf(documents.sparkSession, SMALL_BATCHES):
+        return _groups(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
+def _groups(documents: DataFrame) -> DataFrame:
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "ngram-join")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(documents))
     indexed = stored(
         documents.mapInArrow(
