@@ -19,6 +19,9 @@ from quotelake.session import new_work_dir
 ASSIGNED = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
+# Counts only with a digit in it, which is tested on each match: looking ahead for one from
+# every place would take the square of a long text's length.
+RANDOM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}"
 # Strong kinds: name, pattern, and the role that the string has in a credential.
 STRONG = (
     ("assign", ASSIGNED, "secret"),
@@ -27,12 +30,14 @@ STRONG = (
 )
 WEAK = (
     ("account", r"""(?i:user(?:name|_id)?|login|account|client_id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", "identifier"),
-    ("random", r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])(?=[^0-9\s]*[0-9])[A-Za-z0-9+/_-]{32,}", "secret"),
+    ("random", RANDOM, "secret"),
     ("endpoint", r"""\b(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]{4,}""", "endpoint"),
 )
 SHORTEST_VALUE = 6
 SCOPE = 300
 SPAN = "struct<start:bigint,rank:int,end:bigint>"
+# Matches are placed in blocks of this many, since each step of a sum copies what it has.
+BLOCK = 128
 
 
 def _spans(text: Column, rank: int, pattern: str) -> Column:
@@ -48,6 +53,11 @@ def _spans(text: Column, rank: int, pattern: str) -> Column:
     kept = lambda match: F.lit(True)
     if pattern == ASSIGNED:
         kept = lambda match: F.length(F.regexp_extract(match, pattern, 2)) >= SHORTEST_VALUE
+    elif pattern == RANDOM:
+        kept = lambda match: match.rlike("[0-9]")
+
+    none = F.array().cast(f"array<{SPAN}>")
+    zero = F.lit(0).cast("long")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -56,13 +66,22 @@ def _spans(text: Column, rank: int, pattern: str) -> Column:
         spans = F.when(kept(part["match"]), F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(
-        parts,
-        F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-        add,
-        lambda state: state["spans"],
-    )
+    def add_block(state: Column, block: Column) -> Column:
+        """Spans of a block count from its beginning; move them to where it stands."""
+        move = lambda span: F.struct(
+            (span["start"] + state["at"]).alias("start"), span["rank"].alias("rank"), (span["end"] + state["at"]).alias("end")
+        )
+        spans = F.concat(state["spans"], F.transform(block["spans"], move))
+        return F.struct((state["at"] + block["at"]).alias("at"), spans.alias("spans"))
+
+    def placed(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK))
+        start = F.struct(zero.alias("at"), none.alias("spans"))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(parts, first, BLOCK), start, add))
+        return F.aggregate(blocks, start, add_block, lambda state: state["spans"])
+
+    # Through an array of one, the parts are found once and not again for every block.
+    found = F.transform(F.array(parts), placed)[0]
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
@@ -128,10 +147,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         texts.select("text_hash", "text_length", F.inline(side)).withColumn("role", role)
         for side in ("weak", "strong")
     )
+    key = ["text_hash", "text_length"]
     every = F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{SPAN}>")))
-    return found.join(_linked(weak, strong), ["text_hash", "text_length"], "left").select(
-        "doc_id", "text_hash", "text_length", F.array_sort(every).alias("spans")
-    )
+    joined = found.where(F.size("weak") > 0).join(_linked(weak, strong), key, "left")
+    alone = found.where(F.size("weak") == 0).select("doc_id", *key, F.array_sort("strong").alias("spans"))
+    return joined.select("doc_id", *key, F.array_sort(every).alias("spans")).union(alone)
 
 
 def describe_spans(spans: Column) -> Column:
@@ -164,15 +184,18 @@ def redact_documents(documents: DataFrame) -> DataFrame:
 
     `n_chars`, where present, follows the new text."""
     found = find_secrets(documents).where(F.size("spans") > 0)
-    found = found.dropDuplicates(["text_hash", "text_length"]).select(
-        F.col("text_hash").alias("_hash"), F.col("text_length").alias("_length"), F.col("spans").alias("_spans")
+    found = found.dropDuplicates(["text_hash", "text_length"]).drop("doc_id")
+    # Each row travels as one value, so no name of its columns can clash with others here.
+    rows = documents.select(F.struct("*").alias("row"), *_same_text(documents))
+    joined = rows.join(found, ["text_hash", "text_length"], "left")
+    changed = F.col("spans").isNotNull()
+    text = F.when(changed, redact(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    new = {"text": text}
+    if "n_chars" in documents.columns:
+        new["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("row.n_chars"))
+    return joined.select(
+        *(
+            (new[field.name].cast(field.dataType) if field.name in new else F.col("row")[field.name]).alias(field.name)
+            for field in documents.schema
+        )
     )
-    hashed, length = _same_text(documents)
-    names = documents.columns
-    joined = documents.join(found, (hashed == F.col("_hash")) & (length == F.col("_length")), "left")
-    changed = {"text": F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))}
-    result = joined.withColumns(changed)
-    if "n_chars" in names:
-        new_length = F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
-        result = result.withColumn("n_chars", new_length.cast(documents.schema["n_chars"].dataType))
-    return result.select(*names)
