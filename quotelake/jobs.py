@@ -11,11 +11,14 @@ step produced, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import anomaly, cleaning, ingest, ledger, marts, outages, quality, sketches, upsert
+from quotelake.operators import (
+    anomaly, cleaning, ingest, ledger, marts, outages, quality, returns, reviews, sketches, upsert,
+)
 from quotelake.plans import curate as curate_plan
 from quotelake.plans import ingest as ingest_plan
 from quotelake.plans import load as load_plan
@@ -23,7 +26,7 @@ from quotelake.plans import publish as publish_plan
 from quotelake.functions.time import utc_date
 from quotelake.schemas import TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, read_table, session_conf
-from quotelake.sources import curated_zone, http, raw_zone
+from quotelake.sources import catalog, curated_zone, http, raw_zone
 from quotelake.sources.warehouse import Warehouse, read_ticks_table, write_table
 from quotelake.streaming import curate as curate_stream
 from quotelake.streaming import ingest as ingest_stream
@@ -32,6 +35,8 @@ from quotelake.streaming import upserts as stream_upserts
 # Date rebuilt by `rebuild_fact_partition` and prefix staged by `stage_curated_partition`.
 REBUILD_DATE = dt.date(2024, 3, 5)
 STAGE_PREFIX = "year=2024/month=3/"
+# Reviews given since then grade what was learned from earlier ones.
+REVIEWS_HELD_OUT_SINCE = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 # Folder date splitting the two arrival waves of `curate_stream_restart`.
 FIRST_WAVE_LAST_DATE = dt.date(2024, 6, 30)
 
@@ -278,7 +283,48 @@ def publish_clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(published).select("symbol", "timestamp", "price", "rows")
 
 
+def daily_return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the daily returns of each pair of symbols move together."""
+    closes = returns.daily_closes(publish_clean_ticks(spark, folder))
+    return returns.return_correlations(returns.next_day_returns(closes))
+
+
+def symbol_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of daily returns and deepest fall of each symbol."""
+    return returns.symbol_risk(returns.daily_closes(publish_clean_ticks(spark, folder)))
+
+
+def even_price_series(spark: SparkSession, folder: str) -> DataFrame:
+    """A price every five minutes for each symbol, gaps of up to an hour filled."""
+    return returns.even_series(publish_clean_ticks(spark, folder))
+
+
+def tick_anomaly_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags for quotes reviewed since October 2024, learned from earlier reviews; their
+    precision and recall are logged."""
+    path = new_work_dir(spark, "review-flags")
+    flags = reviews.flag_reviewed(
+        _t(spark, folder, "reviewed_ticks"), _ticks(spark, folder, "curated_ticks"), REVIEWS_HELD_OUT_SINCE
+    )
+    flags.write.parquet(path)
+    written = spark.read.parquet(path)
+    logging.getLogger(__name__).info("Flags of reviewed quotes: %s", reviews.flag_grades(written).first().asDict())
+    return written
+
+
 # -- warehouse ----------------------------------------------------------------------
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create catalog tables that enforce their own limits, and move the rows in."""
+    location = new_work_dir(spark, "catalog")
+    database = "warehouse_" + location.rsplit("-", 1)[-1]
+    catalog.create_tables(spark, database, location)
+    moved = [
+        (name, *catalog.move_in(spark, database, name, _t(spark, folder, source), f"{location}/refused/{name}"))
+        for name, source in (("staging", "staged_prices"), ("fact", "fact_prices"), ("ledger", "load_ledger"))
+    ]
+    return spark.createDataFrame(moved, "table_name string, offered long, stored long, refused long")
+
+
 def load_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, staging=True)
     load_plan.load_incremental(spark, _curated_root(spark, folder), wh)
@@ -314,8 +360,8 @@ def rebuild_fact_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_fact_date_parts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, ledger_rows=False)
-    target = load_plan.repair_date_parts(spark, wh.fact, new_work_dir(spark, "fact-repaired"))
-    return read_ticks_table(spark, target)
+    load_plan.repair_date_parts(spark, wh)
+    return wh.read_fact(spark)
 
 
 def write_fact_sorted(spark: SparkSession, folder: str) -> DataFrame:

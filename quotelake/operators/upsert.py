@@ -56,8 +56,12 @@ def upsert_replace(fact: DataFrame, staged: DataFrame, columns: int = 3) -> Data
 
 
 def merge_insert_only(fact: DataFrame, staged: DataFrame) -> DataFrame:
-    """Insert staged rows whose key is absent from the fact table; existing rows win."""
-    fresh = staged.where(has_key()).join(_keys(fact), KEY_COLUMNS, "left_anti")
+    """Insert staged rows whose key is absent from the fact table; existing rows win.
+
+    Only fact keys that are staged too can matter, so the fact table is first reduced to
+    them by the few staged keys, and not shuffled whole to find its distinct keys."""
+    existing = _keys(fact.join(_keys(staged), KEY_COLUMNS, "left_semi"))
+    fresh = staged.where(has_key()).join(existing, KEY_COLUMNS, "left_anti")
     return (
         fact.select(*TICK_COLUMNS)
         .unionByName(fresh.select(*TICK_COLUMNS))

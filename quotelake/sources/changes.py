@@ -117,7 +117,7 @@ def move_in(spark: SparkSession, path: str, change: Change) -> None:
             rows.write.mode("overwrite").parquet(path)
             return
         (
-            rows.hint("rebalance", *change.partition_by)
+            rows.repartitionByRange(*change.partition_by, *change.sort_by)
             .sortWithinPartitions(*change.partition_by, *change.sort_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -34,15 +34,15 @@ def _key_text(values: PartitionValue) -> str:
 
 
 def sorted_for_write(df: DataFrame, sort_col: str = "timestamp") -> DataFrame:
-    """Group rows of a date into few tasks and sort each task by date then time, so
-    every written file is ordered by `sort_col` (nulls first).
+    """Deal rows to tasks by ranges of date and time and sort each task's, so every
+    written file is ordered by `sort_col` (nulls first).
 
-    The rebalance is hash partitioning by date that adaptive execution may split
-    when one date (such as the null partition of three-column loads) is far larger
-    than the rest, so no single task has to write a hot date alone.
+    A date far larger than the rest, such as the null partition of three-column loads,
+    is dealt to several tasks, and each of its files covers a stretch of time of its own:
+    a filter on time then skips the others.
     """
     order = [*PARTITION_COLUMNS, sort_col]
-    return df.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*order)
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from quotelake.plans import load
 from quotelake.schemas import CURATED
+from quotelake.session import session_conf
 from quotelake.sources import curated_zone
-from quotelake.sources.warehouse import Warehouse, write_table
+from quotelake.sources.warehouse import Warehouse, read_ticks_table, write_table
 
 UTC = dt.timezone.utc
 
@@ -153,3 +154,24 @@ def test_write_table_round_trip(spark, scratch):
     write_table(rows, f"{scratch}/t", mode="overwrite")
     back = spark.read.schema(CURATED).parquet(f"{scratch}/t").collect()
     assert len(back) == 2
+
+
+def test_date_parts_are_repaired_in_place(spark, scratch):
+    time = dt.datetime(2024, 5, 1, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [("A", 1.0, time, None, None, None), ("A", 1.0, time, None, None, None), ("B", 2.0, time, 2024, 5, 1),
+            ("C", 3.0, None, None, None, None), ("D", 4.0, time, 2024, 4, 30)]
+    wh = Warehouse(f"{scratch}/wh").create(spark, fact=spark.createDataFrame(rows, CURATED))
+    assert load.repair_date_parts(spark, wh) == 3
+    found = sorted(tuple(r)[:2] + tuple(r)[3:] for r in wh.read_fact(spark).collect())
+    assert found == [("A", 1.0, 2024, 5, 1)] * 2 + [("B", 2.0, 2024, 5, 1), ("C", 3.0, None, None, None), ("D", 4.0, 2024, 5, 1)]
+    assert load.repair_date_parts(spark, wh) == 0
+
+
+def test_files_of_the_null_partition_cover_apart_times(spark, scratch):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("A", float(k), start + dt.timedelta(hours=k), None, None, None) for k in range(4000)]
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_table(spark.createDataFrame(rows, CURATED).repartition(5), f"{scratch}/fact", mode="errorifexists")
+    files = read_ticks_table(spark, f"{scratch}/fact").groupBy(F.input_file_name()).agg(F.min("price"), F.max("price"))
+    bounds = sorted((low, high) for _, low, high in files.collect())
+    assert len(bounds) > 4 and all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
