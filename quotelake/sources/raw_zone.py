@@ -59,8 +59,15 @@ def land_raw_records(records: DataFrame, root: str) -> str:
     """Append tick records ``symbol, price, timestamp`` as JSON lines under their day folder.
 
     `records` carries `year, month, day` of the folder.  Nulls are written as JSON
-    null; existing files are never overwritten.
+    null; existing files are never overwritten.  Records of a day are brought together
+    first, and split again where they are many, so files follow the size of the data and
+    not the number of tasks.
     """
+    _write_records(records.hint("rebalance", *PARTITION_COLUMNS), root)
+    return root
+
+
+def _write_records(records: DataFrame, root: str) -> None:
     (
         records.select("symbol", "price", "timestamp", *PARTITION_COLUMNS)
         .write.mode("append")
@@ -68,7 +75,6 @@ def land_raw_records(records: DataFrame, root: str) -> str:
         .partitionBy(*PARTITION_COLUMNS)
         .json(root)
     )
-    return root
 
 
 def compact_raw_zone(spark: SparkSession, source_root: str, target_root: str) -> str:
@@ -79,7 +85,7 @@ def compact_raw_zone(spark: SparkSession, source_root: str, target_root: str) ->
     source files are left unchanged, so readers of the old root are unaffected.
     """
     records = read_raw_zone(spark, source_root)
-    land_raw_records(records.repartition(*PARTITION_COLUMNS), target_root)
+    _write_records(records.repartition(*PARTITION_COLUMNS), target_root)
     return target_root
 
 

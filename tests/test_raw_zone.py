@@ -122,3 +122,11 @@ def test_landing_appends_and_keeps_existing_files(spark, scratch):
     assert back == brute.bag(rows + rows)
     written = "".join(open(path).read() for path in first)
     assert '"symbol":null' in written
+
+
+def test_landing_writes_few_files_whatever_the_number_of_tasks(spark, scratch):
+    rows = [("A", float(k), "2024-05-01T00:00:00", 2024, 5, 1 + k % 3) for k in range(600)]
+    frame = spark.createDataFrame(rows, "symbol string, price double, timestamp string, year int, month int, day int")
+    raw_zone.land_raw_records(frame.repartition(16), f"{scratch}/raw")
+    landed = raw_zone.read_raw_zone(spark, f"{scratch}/raw")
+    assert landed.count() == 600 and len(landed.inputFiles()) == 3
