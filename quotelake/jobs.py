@@ -580,7 +580,7 @@ def stream_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     stream_upserts.run_hourly_bars(
         spark, stream_upserts.tick_stream(spark, source, max_files_per_trigger=1), f"{base}/bars", f"{base}/checkpoint"
     )
-    return spark.read.parquet(f"{base}/bars").drop("bar_month")
+    return spark.read.parquet(f"{base}/bars").drop("tick_date")
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,12 @@ def ohlc(ticks: DataFrame, bucket_col: str, bucket) -> DataFrame:
         .groupBy("symbol", bucket_col, "timestamp")
         .agg(F.max("price").alias("top"), F.min("price").alias("bottom"))
     )
-    return per_instant.groupBy("symbol", bucket_col).agg(
+    return bars_of_instants(per_instant, "symbol", bucket_col)
+
+
+def bars_of_instants(per_instant: DataFrame, *keys: str) -> DataFrame:
+    """Bars from one row per symbol and instant with its highest and lowest price."""
+    return per_instant.groupBy(*keys).agg(
         F.min_by("top", "timestamp").alias("open"),
         F.max("top").alias("high"),
         F.min("bottom").alias("low"),

@@ -1,21 +1,21 @@
-"""Stateful streams that keep keyed tables up to date.
-
-Each stream aggregates in update mode: Spark's state store keeps the running
-aggregate per key (restored from the checkpoint on restart) and every micro-batch
-emits the keys it changed with their complete current values.  `foreachBatch`
-then replaces those keys in a Parquet table, rewriting only the partitions the
-batch touches.  Replaying a batch after a failure emits the same values, so the
-replace is idempotent.
+"""Streams that keep keyed tables up to date.
+
+Each micro-batch is merged with what is stored of its dates and replaces just those
+dates, so a late tick still counts and no state grows with the ticks seen.  Only the
+latest prices keep state, one row per symbol.  Replaying a batch after a failure merges
+the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import utc_date, utc_hour_start
-from quotelake.operators.marts import keyed_finite
-from quotelake.operators.upsert import delete_matched, has_key, symbol_too_long
+from quotelake.operators.marts import bars_of_instants, keyed_finite
+from quotelake.operators.upsert import best_per_key, dedupe_ticks, delete_matched, has_key, symbol_too_long
 from quotelake.schemas import CURATED, KEY_COLUMNS, TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, session_conf, table_exists
 from quotelake.plans.load import partitions_holding
@@ -48,6 +48,26 @@ def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     apply_change(spark, path, merged, partition_by=[partition] if partition else [])
 
 
+def merge_dates(spark: SparkSession, path: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Combine `rows` with what a table holds of their dates, replace those dates by the
+    result and return it.  The table is partitioned by `tick_date`; only these dates are
+    read and written."""
+    finish_pending(spark, path)
+    dates = [r[0] for r in rows.select("tick_date").distinct().collect()]  # bounded by the calendar
+    touched = F.col("tick_date").isin(dates)
+    stored = spark.read.schema(rows.schema).parquet(path).where(touched)
+    apply_change(spark, path, combine(stored.unionByName(rows)), partition_by=["tick_date"])
+    return spark.read.schema(rows.schema).parquet(path).where(touched)
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Rows stored once and read back, for steps that each need them."""
+    path = new_work_dir(rows.sparkSession, label)
+    with session_conf(rows.sparkSession, PARQUET_WRITE_CONF):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def create_table(spark: SparkSession, path: str, schema: str, partition: str | None) -> None:
     """Create an empty result table; fails if something exists at `path`."""
     with session_conf(spark, PARQUET_WRITE_CONF):
@@ -55,9 +75,9 @@ def create_table(spark: SparkSession, path: str, schema: str, partition: str | N
         (writer.partitionBy(partition) if partition else writer).parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -66,51 +86,41 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# Bars are partitioned by UTC month: a micro-batch rewrites the months it touches.
+INSTANTS_SCHEMA = "symbol string, timestamp timestamp, top double, bottom double, tick_date date"
 BARS_SCHEMA = (
     "symbol string, hour_start timestamp, open double, high double, low double, close double, "
-    "ticks bigint, bar_month date"
+    "ticks bigint, tick_date date"
 )
 
 
-def hourly_bar_updates(ticks: DataFrame) -> DataFrame:
-    """Running OHLC bars per (symbol, UTC hour), late ticks included.  Distinct
-    instants are kept as a set in the state because distinct counts cannot be
-    merged incrementally otherwise; the set is bounded by one hour of one symbol."""
-    return (
-        keyed_finite(ticks)
-        .withColumn("hour_start", utc_hour_start("timestamp"))
-        .groupBy("symbol", "hour_start")
-        .agg(
-            F.min(F.struct(F.col("timestamp").alias("t"), (-F.col("price")).alias("neg"))).alias("first"),
-            F.max(F.struct(F.col("timestamp").alias("t"), F.col("price").alias("p"))).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.collect_set("timestamp").alias("instants"),
-        )
-        .select(
-            "symbol",
-            "hour_start",
-            (-F.col("first.neg")).alias("open"),
-            "high",
-            "low",
-            F.col("last.p").alias("close"),
-            F.size("instants").cast("long").alias("ticks"),
-            F.trunc(utc_date("hour_start"), "month").alias("bar_month"),
-        )
-    )
+def _instants(ticks: DataFrame, top: str, bottom: str) -> DataFrame:
+    """Highest and lowest price of each symbol at each instant."""
+    return ticks.groupBy("symbol", "timestamp", "tick_date").agg(F.max(top).alias("top"), F.min(bottom).alias("bottom"))
 
 
 def run_hourly_bars(spark: SparkSession, ticks: DataFrame, table: str, checkpoint: str) -> None:
-    """Maintain the bars table at `table` (partitioned by UTC month of the bar)."""
-    finish_pending(spark, table)
-    if not table_exists(spark, table, BARS_SCHEMA):
-        create_table(spark, table, BARS_SCHEMA, "bar_month")
+    """Maintain hourly bars at `table`, partitioned by UTC date, late ticks included.
+
+    The prices seen at each instant are stored beside the checkpoint.  A batch adds its
+    own to those of its dates, and the bars of these dates are calculated anew."""
+    instants = f"{checkpoint}/instants"
+    for path, schema in (table, BARS_SCHEMA), (instants, INSTANTS_SCHEMA):
+        finish_pending(spark, path)
+        if not table_exists(spark, path, schema):
+            create_table(spark, path, schema, "tick_date")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch.sparkSession, table, batch, ["symbol", "hour_start"], "bar_month")
+        session = batch.sparkSession
+        dated = keyed_finite(batch).withColumn("tick_date", utc_date("timestamp"))
+        new = written(_instants(dated, "price", "price"), f"bars-batch-{batch_id}")
+        merged = merge_dates(session, instants, new, lambda rows: _instants(rows, "top", "bottom"))
+        hourly = merged.withColumn("hour_start", utc_hour_start("timestamp"))
+        finish_pending(session, table)
+        apply_change(
+            session, table, bars_of_instants(hourly, "symbol", "hour_start", "tick_date"), partition_by=["tick_date"]
+        )
 
-    _run(hourly_bar_updates(ticks), handler, checkpoint)
+    _run(ticks, handler, f"{checkpoint}/bars", "append")
 
 
 LATEST_SCHEMA = "symbol string, timestamp timestamp, price double"
@@ -138,35 +148,15 @@ def run_latest_prices(spark: SparkSession, ticks: DataFrame, table: str, checkpo
     _run(latest_updates(ticks), handler, checkpoint)
 
 
-def fact_updates(ticks: DataFrame) -> DataFrame:
-    """Running best row per streamed key for the fact table.
-
-    Rows with a full key keep the highest price (NaN highest), preferring set date
-    parts on ties.  Rows with a null key never match anything and are each their
-    own group, identified by their source file and row position, so each is
-    emitted once and re-emitted identically on replay.
-    """
-    keyed = has_key()
-    dated = (F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()).cast("int")
-    return (
-        ticks.select(
-            *TICK_COLUMNS,
-            F.when(~keyed, F.col("_metadata.file_path")).alias("_file"),
-            F.when(~keyed, F.col("_metadata.row_index")).alias("_row"),
-        )
-        .groupBy("symbol", "timestamp", "_file", "_row")
-        .agg(F.max(F.struct("price", dated.alias("dated"), "year", "month", "day")).alias("best"))
-        .select(
-            "symbol", "timestamp", "best.price", "best.year", "best.month", "best.day",
-            F.col("_file").isNull().alias("_keyed"),
-        )
-    )
+BEST_SCHEMA = "symbol string, timestamp timestamp, price double, year int, month int, day int, tick_date date"
 
 
 def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkpoint: str) -> None:
     """Load streamed ticks into the fact table by keyed replace per micro-batch.
 
-    Symbols over the warehouse limit are set aside by a separate stateless query
+    Of each key the highest price streamed counts, whichever batch brought it; these
+    rows are stored by date beside the checkpoint, and a batch is compared with those of
+    its own dates.  Symbols over the warehouse limit are set aside by a separate query
     into the rejects table.  Each batch rewrites only the date partitions holding
     its rows or the fact rows they replace.
     """
@@ -180,21 +170,30 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
         )
         rejects.awaitTermination()
 
+    best = f"{checkpoint}/best"
+    finish_pending(spark, best)
+    if not table_exists(spark, best, BEST_SCHEMA):
+        create_table(spark, best, BEST_SCHEMA, "tick_date")
+
     def handler(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         change_id = f"{checkpoint}#{batch_id}"
         wh.recover(session)
-        # Every batch is read whole, a replayed one too: only then is its state committed.
-        with session_conf(session, PARQUET_WRITE_CONF):
-            copy = new_work_dir(session, f"fact-batch-{batch_id}")
-            batch.write.parquet(copy)
-        rows = session.read.parquet(copy)
         # A batch replayed after its change was complete would add null-key rows again.
-        if was_applied(session, wh.fact, change_id) or rows.isEmpty():
+        if was_applied(session, wh.fact, change_id):
+            return
+        rows = written(dedupe_ticks(batch), f"fact-batch-{batch_id}")
+        if rows.isEmpty():
             return
-        keys = rows.where("_keyed").select(*KEY_COLUMNS).distinct()
+        keyed = rows.where(has_key()).withColumn("tick_date", utc_date("timestamp"))
+        keys = keyed.select(*KEY_COLUMNS)
+        streamed = merge_dates(session, best, keyed, lambda rows: best_per_key(rows, [*KEY_COLUMNS, "tick_date"]))
+        inserted = written(
+            streamed.join(keys, KEY_COLUMNS, "left_semi").select(*TICK_COLUMNS)
+            .unionByName(rows.where(~has_key()).select(*TICK_COLUMNS)),
+            f"fact-rows-{batch_id}",
+        )
         holders = partitions_holding(session, wh, keys)
-        inserted = rows.select(*TICK_COLUMNS)
         touched = sorted(set(holders) | set(distinct_partitions(inserted)), key=str)
         rewrite_partitions(
             session,
@@ -205,4 +204,4 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
             change_id=change_id,
         )
 
-    _run(fact_updates(ticks.where(~symbol_too_long())), handler, f"{checkpoint}/upserts")
+    _run(ticks.where(~symbol_too_long()).select(*TICK_COLUMNS), handler, f"{checkpoint}/upserts", "append")

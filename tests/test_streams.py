@@ -58,3 +58,29 @@ def test_fact_upsert_skips_a_replayed_batch(spark, small, scratch):
     shutil.rmtree(f"{scratch}/cp/upserts/commits")
     upserts.run_fact_upsert(spark, upserts.tick_stream(spark, source), wh, f"{scratch}/cp")
     assert wh.read_fact(spark).count() == 2
+
+
+def test_late_ticks_change_only_their_own_date(spark, scratch):
+    """Made-up ticks in two runs: the second brings a late one for an hour seen before."""
+    import datetime as dt
+
+    from quotelake.schemas import CURATED
+    from quotelake.sources.warehouse import Warehouse
+    from quotelake.streaming import upserts
+
+    def tick(price, day, minute):
+        return ("A", price, dt.datetime(2024, 2, day, 9, minute, tzinfo=dt.timezone.utc), 2024, 2, day)
+
+    source, wh = f"{scratch}/source", Warehouse(f"{scratch}/wh").create(spark)
+    files = {}
+    for run, rows in enumerate([[tick(5.0, 1, 10), tick(7.0, 2, 10)], [tick(4.0, 1, 10), tick(9.0, 1, 5)]]):
+        spark.createDataFrame(rows, CURATED).write.mode("append").parquet(source)
+        upserts.run_hourly_bars(spark, upserts.tick_stream(spark, source), f"{scratch}/bars", f"{scratch}/cp-bars")
+        upserts.run_fact_upsert(spark, upserts.tick_stream(spark, source), wh, f"{scratch}/cp-fact")
+        files[run] = set(os.listdir(f"{scratch}/bars/tick_date=2024-02-02"))
+    bars = spark.read.parquet(f"{scratch}/bars").orderBy("hour_start").collect()
+    assert [(b.open, b.high, b.low, b.close, b.ticks) for b in bars] == [(9.0, 9.0, 4.0, 5.0, 2), (7.0, 7.0, 7.0, 7.0, 1)]
+    assert files[0] == files[1]
+    # The lower price that came later does not replace the higher one.
+    assert sorted(r.price for r in wh.read_fact(spark).collect()) == [5.0, 7.0, 9.0]
+    assert not os.path.exists(f"{scratch}/cp-bars/bars/state")
