@@ -23,6 +23,7 @@ from quotelake.plans import curate as curate_plan
 from quotelake.plans import ingest as ingest_plan
 from quotelake.plans import load as load_plan
 from quotelake.plans import publish as publish_plan
+from quotelake.plans import reprocess as reprocess_plan
 from quotelake.functions.time import utc_date
 from quotelake.schemas import TICK_COLUMNS
 from quotelake.session import PARQUET_WRITE_CONF, new_work_dir, read_table, session_conf
@@ -37,6 +38,8 @@ REBUILD_DATE = dt.date(2024, 3, 5)
 STAGE_PREFIX = "year=2024/month=3/"
 # Reviews given since then grade what was learned from earlier ones.
 REVIEWS_HELD_OUT_SINCE = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+# Period that `reprocess_period` curates again.
+REPROCESSED = (dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
 # Folder date splitting the two arrival waves of `curate_stream_restart`.
 FIRST_WAVE_LAST_DATE = dt.date(2024, 6, 30)
 
@@ -358,6 +361,13 @@ def rebuild_fact_partition(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read_fact(spark)
 
 
+def reprocess_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after half a year was curated again from the raw zone."""
+    wh = _warehouse(spark, folder)
+    reprocess_plan.reprocess_period(spark, _raw_root(spark, folder), _curated_root(spark, folder), wh, *REPROCESSED)
+    return wh.read_fact(spark)
+
+
 def repair_fact_date_parts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, ledger_rows=False)
     load_plan.repair_date_parts(spark, wh)
