@@ -23,6 +23,7 @@ from quotelake.plans import curate as curate_plan
 from quotelake.plans import ingest as ingest_plan
 from quotelake.plans import load as load_plan
 from quotelake.plans import publish as publish_plan
+from quotelake.plans import replay as replay_plan
 from quotelake.plans import reprocess as reprocess_plan
 from quotelake.functions.time import utc_date
 from quotelake.schemas import TICK_COLUMNS
@@ -81,6 +82,15 @@ def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_plan.read_outcomes(spark, report)
 
 
+def replay_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes recovered from responses that ingestion had put into quarantine."""
+    base = new_work_dir(spark, "replay")
+    ingest_plan.ingest_responses(spark, _t(spark, folder, "quote_responses"), f"{base}/raw", f"{base}/quarantine")
+    report = replay_plan.replay_rejected(spark, f"{base}/quarantine", f"{base}/raw")
+    logging.getLogger(__name__).info("Responses recovered: %d, still rejected: %d", report.recovered, report.remaining)
+    return spark.read.parquet(report.quotes_path).select(*replay_plan.QUOTE_COLUMNS)
+
+
 def ingest_quotes_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest responses as a stream arriving in batches, stopped and restarted midway."""
     base = new_work_dir(spark, "ingest-stream")
