@@ -1,5 +1,7 @@
 """The n-gram join against all pairs compared directly."""
 
+import itertools
+import os
 import random
 import re
 
@@ -46,3 +48,15 @@ def test_odd_and_empty_tables(odd, odd_rows, empty):
     assert {r.component_id for r in found if r.doc_id in (8, 9)} == {8}
     assert [r.component_id for r in found if r.doc_id is None] == [None]
     assert ngram_join.near_duplicate_groups(empty).count() == 0
+
+
+def test_index_entries_do_not_stay_on_disk(spark, scratch, monkeypatch):
+    """Entries of all texts take much space, and only shared ones are read again."""
+    number = itertools.count()
+    monkeypatch.setattr(ngram_join, "new_work_dir", lambda _, label: f"{scratch}/{label}-{next(number)}")
+    base = prose(1, 120)
+    frame = spark.createDataFrame([(1, base), (2, f"{base} more"), (3, prose(2, 50))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicate_groups(frame).collect()} == {1: 1, 2: 1, 3: 3}
+    [folder] = (p for p in os.listdir(scratch) if p.startswith("ngram-join"))
+    assert spark.read.parquet(f"{scratch}/{folder}/index").isEmpty()
+    assert not spark.read.parquet(f"{scratch}/{folder}/shared").isEmpty()
