@@ -1,9 +1,9 @@
 """Streams that keep keyed tables up to date.
 
 Each micro-batch is merged with what is stored of its dates and replaces just those
-dates, so a late tick still counts and no state grows with the ticks seen.  Only the
-latest prices keep state, one row per symbol.  Replaying a batch after a failure merges
-the same rows again, which changes nothing.
+dates, so a late tick still counts and no state grows with the ticks seen.  The latest
+prices are merged with their table as a whole, which has one row per symbol.  Replaying a
+batch after a failure merges the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -31,23 +31,6 @@ def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition: str | None) -> None:
-    """Replace rows of `path` whose key is in `updates` by the update rows.
-
-    A stop at any point is repaired by the next call or stream start (see
-    `quotelake.sources.changes`).  Every touched partition receives update rows, so
-    none is left empty.
-    """
-    finish_pending(spark, path)
-    columns = updates.columns
-    current = spark.read.schema(updates.schema).parquet(path)
-    if partition:
-        touched = [r[0] for r in updates.select(partition).distinct().collect()]
-        current = current.where(F.col(partition).isin(touched))
-    merged = current.join(updates.select(*keys), keys, "left_anti").select(*columns).unionByName(updates)
-    apply_change(spark, path, merged, partition_by=[partition] if partition else [])
-
-
 def merge_dates(spark: SparkSession, path: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Combine `rows` with what a table holds of their dates, replace those dates by the
     result and return it.  The table is partitioned by `tick_date`; only these dates are
@@ -75,10 +58,9 @@ def create_table(spark: SparkSession, path: str, schema: str, partition: str | N
         (writer.partitionBy(partition) if partition else writer).parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -120,7 +102,7 @@ def run_hourly_bars(spark: SparkSession, ticks: DataFrame, table: str, checkpoin
             session, table, bars_of_instants(hourly, "symbol", "hour_start", "tick_date"), partition_by=["tick_date"]
         )
 
-    _run(ticks, handler, f"{checkpoint}/bars", "append")
+    _run(ticks, handler, f"{checkpoint}/bars")
 
 
 LATEST_SCHEMA = "symbol string, timestamp timestamp, price double"
@@ -137,15 +119,20 @@ def latest_updates(ticks: DataFrame) -> DataFrame:
 
 
 def run_latest_prices(spark: SparkSession, ticks: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep a table of each symbol's latest tick, upserted per micro-batch."""
+    """Keep a table of each symbol's latest tick, upserted per micro-batch.
+
+    The table itself is what is remembered of earlier batches."""
     finish_pending(spark, table)
     if not table_exists(spark, table, LATEST_SCHEMA):
         create_table(spark, table, LATEST_SCHEMA, None)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch.sparkSession, table, batch, ["symbol"], None)
+        session = batch.sparkSession
+        finish_pending(session, table)
+        stored = session.read.schema(LATEST_SCHEMA).parquet(table)
+        apply_change(session, table, latest_updates(stored.unionByName(batch.select(*stored.columns))))
 
-    _run(latest_updates(ticks), handler, checkpoint)
+    _run(ticks, handler, checkpoint)
 
 
 BEST_SCHEMA = "symbol string, timestamp timestamp, price double, year int, month int, day int, tick_date date"
@@ -204,4 +191,4 @@ def run_fact_upsert(spark: SparkSession, ticks: DataFrame, wh: Warehouse, checkp
             change_id=change_id,
         )
 
-    _run(ticks.where(~symbol_too_long()).select(*TICK_COLUMNS), handler, f"{checkpoint}/upserts", "append")
+    _run(ticks.where(~symbol_too_long()).select(*TICK_COLUMNS), handler, f"{checkpoint}/upserts")

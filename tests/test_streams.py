@@ -9,8 +9,10 @@ import brute
 from oracle_compare import diff, duckdb_rows, spark_rows
 from quotelake import jobs
 from quotelake.plans import load
+from quotelake.session import session_conf
 from quotelake.sources import raw_zone
 from quotelake.streaming import curate as curate_stream
+from quotelake.streaming import upserts
 
 
 def test_stream_fact_upsert_matches_incremental_rules(spark, small):
@@ -41,7 +43,6 @@ def test_fact_upsert_skips_a_replayed_batch(spark, small, scratch):
     from quotelake.schemas import CURATED
     from quotelake.sources import changes
     from quotelake.sources.warehouse import Warehouse
-    from quotelake.streaming import upserts
 
     # Made-up ticks: one keyed row and one row without a timestamp.
     import datetime as dt
@@ -66,7 +67,6 @@ def test_late_ticks_change_only_their_own_date(spark, scratch):
 
     from quotelake.schemas import CURATED
     from quotelake.sources.warehouse import Warehouse
-    from quotelake.streaming import upserts
 
     def tick(price, day, minute):
         return ("A", price, dt.datetime(2024, 2, day, 9, minute, tzinfo=dt.timezone.utc), 2024, 2, day)
@@ -84,3 +84,19 @@ def test_late_ticks_change_only_their_own_date(spark, scratch):
     # The lower price that came later does not replace the higher one.
     assert sorted(r.price for r in wh.read_fact(spark).collect()) == [5.0, 7.0, 9.0]
     assert not os.path.exists(f"{scratch}/cp-bars/bars/state")
+
+
+def test_batches_do_not_grow_with_the_number_of_files(spark, small, scratch):
+    """Ticks stored in many files arrive in as many batches as ticks in one file."""
+    ticks = spark.read.parquet(f"{small}/curated_ticks.parquet")
+    batches = []
+    for files in (1, 12):
+        folder = f"{scratch}/{files}"
+        ticks.repartition(files).write.parquet(f"{folder}/curated_ticks.parquet")
+        with session_conf(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+            for number, stream in enumerate(jobs._tick_arrivals(spark, folder, f"{folder}/source")):
+                upserts.run_latest_prices(spark, stream, f"{folder}/latest", f"{folder}/checkpoint")
+                batches.append((number, len([n for n in os.listdir(f"{folder}/checkpoint/commits") if n.isdigit()])))
+    assert batches == [(n, n + 1) for n in range(5)] * 2
+    latest = [spark_rows(spark.read.parquet(f"{scratch}/{files}/latest")) for files in (1, 12)]
+    assert latest[0] == latest[1]
