@@ -9,6 +9,7 @@ import brute
 from oracle_compare import diff, duckdb_rows, spark_rows
 from quotelake import jobs
 from quotelake.plans import load
+from quotelake.schemas import RAW_ZONE
 from quotelake.session import session_conf
 from quotelake.sources import raw_zone
 from quotelake.streaming import curate as curate_stream
@@ -100,3 +101,15 @@ def test_batches_do_not_grow_with_the_number_of_files(spark, small, scratch):
     assert batches == [(n, n + 1) for n in range(5)] * 2
     latest = [spark_rows(spark.read.parquet(f"{scratch}/{files}/latest")) for files in (1, 12)]
     assert latest[0] == latest[1]
+
+
+def test_streamed_zones_have_few_files_per_date(spark, scratch):
+    """Made-up records of two days in many tasks: each day's go to one file."""
+    rows = [("A", float(n), f"2024-02-0{1 + n % 2}T09:00:00Z", 2024, 2, 1 + n % 2) for n in range(200)]
+    for part in range(8):
+        raw_zone.land_raw_records(spark.createDataFrame(rows[part::8], RAW_ZONE), f"{scratch}/raw")
+    with session_conf(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        curate_stream.run_curation(spark, f"{scratch}/raw", f"{scratch}/curated", f"{scratch}/cp")
+    curated = spark.read.parquet(f"{scratch}/curated")
+    assert curated.count() == 200
+    assert len(curated.inputFiles()) == 2
