@@ -5,6 +5,8 @@ import os
 import random
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from quotelake.llm import ngram_join
 from rows import prose
 
@@ -60,3 +62,21 @@ def test_index_entries_do_not_stay_on_disk(spark, scratch, monkeypatch):
     [folder] = (p for p in os.listdir(scratch) if p.startswith("ngram-join"))
     assert spark.read.parquet(f"{scratch}/{folder}/index").isEmpty()
     assert not spark.read.parquet(f"{scratch}/{folder}/shared").isEmpty()
+
+
+def test_each_table_is_written_with_one_python_step(spark, monkeypatch, capsys):
+    """A second Python step in one task would need a second worker and its memory."""
+    write, steps = DataFrameWriter.parquet, []
+
+    def planned(writer, path, *args, **kwargs):
+        capsys.readouterr()
+        writer._df.explain()
+        steps.append((re.sub(r".*/", "", path), len(re.findall("ArrowEvalPython", capsys.readouterr().out))))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    base = prose(1, 120)
+    frame = spark.createDataFrame([(1, base), (2, f"{base} more"), (3, prose(2, 50))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicate_groups(frame).collect()} == {1: 1, 2: 1, 3: 3}
+    assert any(count for _, count in steps)
+    assert [step for step in steps if step[1] > 1] == []
